@@ -22,6 +22,7 @@ its keys), which is why the lookup path needs the UDF.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,22 +79,23 @@ class ModelTooLarge(ValueError):
     """The model table is larger than the broadcast bound."""
 
 
-_LOOKUP_CACHE: dict[int, tuple[pd.Index, np.ndarray, np.ndarray]] = {}
+_LOOKUP_CACHE: dict[str, tuple[pd.Index, np.ndarray, np.ndarray]] = {}
 
 
 def _margins_udf(spark: SparkSession, model: LinearTextModel):
     bc = spark.sparkContext.broadcast((model.terms, model.weights, model.intercepts))
+    key = uuid.uuid4().hex
     n_labels = len(model.labels)
     schema = ", ".join(f"m{i} double" for i in range(n_labels))
 
     @F.pandas_udf(schema)
     def margins(tokens: pd.Series) -> pd.DataFrame:
-        cached = _LOOKUP_CACHE.get(bc.id)
+        cached = _LOOKUP_CACHE.get(key)
         if cached is None:
             terms, weights, intercepts = bc.value
             padded = np.vstack([weights, np.zeros((1, weights.shape[1]))])
             cached = (pd.Index(terms), padded, intercepts)
-            _LOOKUP_CACHE[bc.id] = cached
+            _LOOKUP_CACHE[key] = cached
         index, padded, intercepts = cached
         n = len(tokens)
         lengths = np.fromiter((0 if t is None else len(t) for t in tokens), dtype="int64", count=n)
