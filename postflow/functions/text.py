@@ -41,7 +41,10 @@ URL_PATTERN = r"https?://[!$-_a-z]+"
 # U+0130, whose simple lower case is the ASCII 'i'.
 DOTTED_CAPITAL_I = "\u0130"
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
+
+
+def _empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -58,7 +61,7 @@ def word_tokens(text: Column | str) -> Column:
     """
     lowered = F.lower(F.translate(_col(text), DOTTED_CAPITAL_I, "i"))
     tokens = F.regexp_extract_all(lowered, F.lit("[a-z0-9_]+"), 0)
-    return F.coalesce(tokens, _EMPTY_STRINGS)
+    return F.coalesce(tokens, _empty_strings())
 
 
 def unicode_word_tokens(text: Column | str) -> Column:
@@ -68,7 +71,7 @@ def unicode_word_tokens(text: Column | str) -> Column:
     full-width letters stay full-width.
     """
     tokens = F.regexp_extract_all(F.lower(_col(text)), F.lit(r"[\p{L}\p{Nd}_]+"), 0)
-    return F.coalesce(tokens, _EMPTY_STRINGS)
+    return F.coalesce(tokens, _empty_strings())
 
 
 def whitespace_tokens(text: Column | str) -> Column:
@@ -82,7 +85,7 @@ def whitespace_tokens(text: Column | str) -> Column:
     trimmed = F.regexp_replace(t, WHITESPACE_CLASS + r"+\z", "")
     return (
         F.when(t == "", F.array(F.lit("")))
-        .when(trimmed == "", _EMPTY_STRINGS)
+        .when(trimmed == "", _empty_strings())
         .otherwise(F.split(trimmed, WHITESPACE_CLASS, -1))
     )
 
@@ -119,7 +122,7 @@ def ngrams(tokens: Column | str, n: int = 2) -> Column:
     grams = F.slice(t, 1, F.greatest(width, F.lit(0)))
     for k in range(1, n):
         grams = F.zip_with(grams, F.slice(t, k + 1, F.greatest(width, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.when(size < n, _EMPTY_STRINGS).otherwise(grams)
+    return F.when(size < n, _empty_strings()).otherwise(grams)
 
 
 def term_counts(tokens: Column | str) -> Column:
