@@ -1,0 +1,41 @@
+"""Relational helpers used by the jobs: projection with renames, SQL over a
+named view, counts and class filters."""
+
+from __future__ import annotations
+
+import uuid
+from typing import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def project_rename(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
+    """Select and rename: ``{"label": "_c0", "tweet_text": F.col("_c5")}``."""
+    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(out) for out, src in mapping.items()])
+
+
+def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """All columns but ``names``."""
+    return df.drop(*names)
+
+
+def sql_view_query(df: DataFrame, sql: str, name: str | None = None) -> DataFrame:
+    """Run ``sql`` with ``{view}`` standing for a temporary view of ``df``.
+
+    The view lives in the session that owns ``df`` (inside ``foreachBatch``
+    that is the batch's session), under a unique name unless one is given.
+    """
+    view = name or f"view_{uuid.uuid4().hex[:12]}"
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(sql.format(view=view))
+
+
+def count_rows(df: DataFrame) -> DataFrame:
+    """One row with the row count, computed as an aggregate (no collect)."""
+    return df.agg(F.count("*").alias("rows"))
+
+
+def filter_class(df: DataFrame, value: float, col: str = "prediction") -> DataFrame:
+    """Rows predicted as ``value``."""
+    return df.where(F.col(col) == F.lit(value))

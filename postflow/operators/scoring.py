@@ -149,7 +149,7 @@ def score_with_join(df: DataFrame, tokens: str, table: DataFrame) -> DataFrame:
     wide = table.groupBy("term").pivot("label", labels).agg(F.first("weight"))
     names = [c for c in wide.columns if c != "term"]
     weights = wide.where(F.col("term").isNotNull()).select(
-        "term", *[F.coalesce(F.col(c), F.lit(0.0)).alias(f"w{i}") for i, c in enumerate(names)]
+        "term", *[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).alias(f"w{i}") for i, c in enumerate(names)]
     )
     # One intercept per label: a handful of numbers.
     found = wide.where(F.col("term").isNull()).limit(1).collect()

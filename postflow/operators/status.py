@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions import status as S
 from postflow.functions.text import clean_whitespace, unicode_word_tokens
+from postflow.operators.common import compute_once
 
 # Largest keyword list matched as an in-expression literal; beyond it the
 # match runs as a join.
@@ -24,8 +25,8 @@ LITERAL_KEYWORDS = 100_000
 def parse_records(events: DataFrame, payload: str = "payload") -> DataFrame:
     """Adds the parsed record ``_status``, the parsed ``_user`` and ``reason``
     (null for posts, else why the record is quarantined)."""
-    parsed = events.withColumn("_status", S.parse_status(F.col(payload)))
-    parsed = parsed.withColumn("_user", S.parse_user(F.col("_status.user")))
+    parsed = compute_once(events, "_status", S.parse_status(F.col(payload)))
+    parsed = compute_once(parsed, "_user", S.parse_user(F.col("_status.user")))
     return parsed.withColumn("reason", S.parse_reason(F.col(payload), F.col("_status")))
 
 
@@ -49,6 +50,20 @@ def extract_fields(events: DataFrame) -> DataFrame:
     return parsed.select("status_id", "received_at", *post_columns(parsed)).drop("id")
 
 
+def classify(events: DataFrame) -> DataFrame:
+    """Every record with ``kind`` ('post' or 'quarantine'), ``reason`` and the
+    typed post fields, parsed once; suitable for one partitioned write that
+    sends posts onward and quarantined records to their own folder."""
+    parsed = parse_records(events)
+    kind = F.when(F.col("reason").isNull(), F.lit("post")).otherwise(F.lit("quarantine"))
+    return parsed.select("status_id", "received_at", "payload", "reason", *post_columns(parsed), kind.alias("kind"))
+
+
+def write_classified(events: DataFrame, path: str) -> None:
+    """Write posts and quarantined records in one pass, partitioned by ``kind``."""
+    classify(events).write.partitionBy("kind").parquet(path)
+
+
 def posts(events: DataFrame) -> DataFrame:
     """Records that are posts, with their typed fields (``id`` is the JSON id)."""
     parsed = parse_records(events)

@@ -3,13 +3,13 @@ feature selection, profiling and text features."""
 
 from __future__ import annotations
 
-from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions import text as T
 from postflow.operators import corpus as corpus_ops
 from postflow.operators import vocabulary as vocab_ops
+from postflow.operators.selection import chi_square_top
 from postflow.plans.common import (
     CLASSIFIER_TOKENS_SQL,
     SPLIT_SQL,
@@ -112,30 +112,14 @@ def chi_square_select(spark: SparkSession, folder: str, k: int = 2) -> DataFrame
     vocab = training_vocabulary(spark, folder)
     docs = with_classifier_tokens(train_posts(spark, folder))
     vectorizer = vocab_ops.count_vectorizer(vocab, "tokens", "features", binary=True)
-    features = vectorizer.transform(docs).select("features", "label")
-    tests = ChiSquareTest.test(features, "features", "label", flatten=True)
-    ranked = (
-        tests.select(
-            F.col("featureIndex").cast("int").alias("term_index"),
-            F.col("statistic"),
-            F.col("pValue").alias("p_value"),
-            F.col("degreesOfFreedom").cast("int").alias("dof"),
-        )
-        .orderBy(F.col("p_value").asc(), F.col("statistic").desc(), F.col("term_index").asc())
-        .limit(k)
-    )
-    order = Window.orderBy(F.col("p_value").asc(), F.col("statistic").desc(), F.col("term_index").asc())
-    return (
-        ranked.join(F.broadcast(vocab.select("term_index", "term")), "term_index")
-        .withColumn("rank", F.row_number().over(order).cast("int"))
-        .select(
-            "rank",
-            "term_index",
-            "term",
-            F.round("statistic", 8).alias("statistic"),
-            F.round("p_value", 10).alias("p_value"),
-            "dof",
-        )
+    top = chi_square_top(vectorizer.transform(docs), k, "features", "label")
+    return top.join(F.broadcast(vocab.select(F.col("term_index").alias("feature_index"), "term")), "feature_index").select(
+        "rank",
+        F.col("feature_index").alias("term_index"),
+        "term",
+        F.round("statistic", 8).alias("statistic"),
+        F.round("p_value", 10).alias("p_value"),
+        "dof",
     )
 
 
@@ -241,7 +225,8 @@ from (select post_id, {WORD_TOKENS_SQL} as w from training_posts)"""
 
 def top_bigrams(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k most frequent bigrams of the corpus and the rows holding each."""
-    posts = tables.training_posts(spark, folder).select(T.ngrams(T.word_tokens("text"), 2).alias("bigrams"))
+    words = tables.training_posts(spark, folder).select(T.word_tokens("text").alias("words"))
+    posts = words.select(T.ngrams("words", 2).alias("bigrams"))
     counts = posts.select(F.explode(T.term_counts("bigrams")).alias("tc")).groupBy(F.col("tc.term").alias("bigram")).agg(
         F.sum("tc.n").cast("bigint").alias("occurrences"), F.count("*").alias("posts")
     )

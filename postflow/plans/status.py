@@ -39,6 +39,14 @@ KEYWORDS_SQL = """
 keywords as (select distinct lower(trim(term)) as keyword from tracked_terms where active and trim(term) <> '')"""
 
 
+def classified_records(spark: SparkSession, folder: str, job: str, base: str | None = None) -> DataFrame:
+    """Parse the status table once and store posts and quarantined records
+    side by side (partitioned by ``kind``); returns the stored records."""
+    path = f"{base or run_folder(spark, job)}/records"
+    status_ops.write_classified(tables.status_events(spark, folder), path)
+    return spark.read.parquet(path)
+
+
 def _posts(spark: SparkSession, folder: str) -> DataFrame:
     return status_ops.posts(tables.status_events(spark, folder))
 
@@ -56,15 +64,12 @@ select status_id, received_at, created_at, user_id, screen_name, lang, post_text
 def quarantine_bad_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Records that are not posts, with the reason.
 
-    Posts are written onward and quarantined records to a table of their
-    own, both under the session's checkpoint folder; the quarantine table
-    is returned.
+    One pass parses the table and writes posts onward and quarantined
+    records to a folder of their own (both under the session's checkpoint
+    folder); the quarantined records are returned.
     """
-    events = tables.status_events(spark, folder)
-    base = run_folder(spark, "quarantine_bad_payloads")
-    status_ops.posts(events).write.parquet(f"{base}/posts")
-    status_ops.quarantine(events).write.parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/quarantine")
+    records = classified_records(spark, folder, "quarantine_bad_payloads")
+    return records.where(F.col("kind") == "quarantine").select("status_id", "received_at", "payload", "reason")
 
 
 QUARANTINE_BAD_PAYLOADS_SQL = f"""
@@ -124,13 +129,14 @@ order by posts desc, lang nulls first"""
 def collect_clean_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Clean English lines of tracked posts, one per post id, as sent onward.
 
-    Quarantined records go to their own table; the lines are written to an
-    outbound folder that a labelling stream can read, and returned.
+    Records are parsed once and stored as posts and quarantined records;
+    the lines are written to an outbound folder that a labelling stream can
+    read, and returned.
     """
-    events = tables.status_events(spark, folder)
     base = run_folder(spark, "collect_clean_posts")
-    status_ops.quarantine(events).write.parquet(f"{base}/quarantine")
-    lines = status_ops.collect_clean_posts(status_ops.posts(events), tables.tracked_terms(spark, folder))
+    records = classified_records(spark, folder, "collect_clean_posts", base)
+    posts = records.where(F.col("kind") == "post").drop("kind", "reason")
+    lines = status_ops.collect_clean_posts(posts, tables.tracked_terms(spark, folder))
     lines.write.parquet(f"{base}/lines")
     return spark.read.parquet(f"{base}/lines")
 

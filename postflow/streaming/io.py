@@ -45,6 +45,28 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return parquet_stream(spark, folder, schema, f"{name}.parquet", max_files_per_trigger)
 
 
+def line_stream(spark: SparkSession, path: str | None = None, fmt: str = "text", **options) -> DataFrame:
+    """A stream of text lines as ``tweet_text``.
+
+    ``fmt="text"`` reads new files of a folder, one post per line; other
+    formats (``"socket"`` with host and port, for instance) are passed to
+    ``readStream`` with their options.
+    """
+    reader = spark.readStream.format(fmt).options(**options)
+    df = reader.load(path) if path else reader.load()
+    return df.withColumnRenamed("value", "tweet_text")
+
+
+def to_table(df: DataFrame, name: str, path: str, checkpoint: str) -> StreamingQuery:
+    """Keep a running stream queryable in SQL as the table ``name`` stored at ``path``."""
+    return (
+        df.writeStream.option("checkpointLocation", checkpoint)
+        .option("path", path)
+        .trigger(availableNow=True)
+        .toTable(name)
+    )
+
+
 def run_available(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish and surface its failure."""
     query.awaitTermination(timeout_s)
