@@ -181,3 +181,36 @@ def collect_clean_posts(post_rows: DataFrame, tracked: DataFrame, langs: Sequenc
         clean_whitespace(F.col("post_text")).alias("line"),
         "received_at",
     )
+
+
+def landing_delay_profile(post_rows: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per hour of creation: posts and the landing delay's quantiles and maximum.
+
+    The delay of a post is its earliest landing minus its creation time, in
+    seconds (redelivered copies do not count as late). Quantiles come from
+    ``percentile_approx`` (rank error about 1/accuracy), whose mergeable
+    sketches keep every hour's state bounded however many posts it holds.
+    """
+    first = post_rows.where(F.col("created_at").isNotNull()).groupBy("id").agg(
+        F.min("received_at").alias("received_at"), F.min("created_at").alias("created_at")
+    )
+    delay = first.select(
+        F.window("created_at", "1 hour").start.alias("hour"),
+        (F.unix_micros("received_at") - F.unix_micros("created_at")).cast("double") / 1e6,
+    ).toDF("hour", "delay_s")
+    q = F.percentile_approx("delay_s", [0.5, 0.9, 0.99], accuracy)
+    return delay.groupBy("hour").agg(F.count("*").alias("posts"), q.alias("q"), F.max("delay_s").alias("max_delay_s")).select(
+        "hour",
+        "posts",
+        F.col("q")[0].alias("p50_delay_s"),
+        F.col("q")[1].alias("p90_delay_s"),
+        F.col("q")[2].alias("p99_delay_s"),
+        "max_delay_s",
+    )
+
+
+def keyword_hits(post_rows: DataFrame, tracked: DataFrame, langs: Sequence[str] = ("en",)) -> DataFrame:
+    """Per active keyword: distinct posts in the given languages that mention it."""
+    kept = filter_language(post_rows.where(F.col("post_text").isNotNull()), langs)
+    hits = match_keywords(kept, "post_text", tracked).select("id", F.explode("matched").alias("keyword"))
+    return hits.distinct().groupBy("keyword").agg(F.count("*").alias("posts"))

@@ -168,3 +168,22 @@ m as (select arrived_at, line,
                                                (select list(keyword) from keywords)))) as matched
       from feed_lines)
 select * from m where len(matched) > 0"""
+
+
+def landing_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of creation: posts and landing-delay quantiles, to size the
+    lateness allowance of event-time stream jobs."""
+    return status_ops.landing_delay_profile(_posts(spark, folder))
+
+
+def keyword_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct English posts per active tracked keyword."""
+    return status_ops.keyword_hits(_posts(spark, folder), tables.tracked_terms(spark, folder))
+
+
+KEYWORD_HITS_SQL = f"""
+with {PARSED_SQL}, {KEYWORDS_SQL.strip()},
+t as (select distinct id, unnest(list_intersect(regexp_extract_all(lower(post_text), '[\\p{{L}}\\p{{Nd}}_]+'),
+                                                (select list(keyword) from keywords))) as keyword
+      from posts where post_text is not null and lang = 'en')
+select keyword, count(*)::bigint as posts from t group by keyword"""
