@@ -22,8 +22,12 @@ def _valid_label(polarity: F.Column, labels: Sequence[int]) -> F.Column:
 
 
 def valid_corpus(posts: DataFrame, label: str = "polarity", text: str = "text", labels: Sequence[int] = LABELS) -> DataFrame:
-    """Rows with a known label and non-null text; adds ``label`` as double."""
-    return posts.where(_valid_label(F.col(label), labels) & F.col(text).isNotNull()).withColumn(
+    """Rows with a known label and non-null text; adds ``label`` as double.
+
+    The predicate is a plain ``IN`` and ``IS NOT NULL`` so it reaches the
+    Parquet scan as pushed filters.
+    """
+    return posts.where(F.col(label).isin(*labels) & F.col(text).isNotNull()).withColumn(
         "label", F.col(label).cast("double")
     )
 

@@ -7,6 +7,7 @@ rows whatever the number of scored posts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +27,19 @@ def weighted_f1(confusion: DataFrame) -> DataFrame:
     a zero denominator giving 0; this is MLlib's ``weightedFMeasure``.
     """
     c = confusion
-    per_true = c.groupBy("label").agg(
-        F.sum("rows").alias("n"), F.sum(F.when(F.col("label") == F.col("prediction"), F.col("rows")).otherwise(0)).alias("tp")
-    )
-    per_pred = c.groupBy(F.col("prediction").alias("label")).agg(F.sum("rows").alias("predicted"))
-    j = per_true.join(per_pred, "label", "left").fillna(0, ["predicted"])
+    rows = F.col("rows")
+    hit = F.when(F.col("label") == F.col("prediction"), rows).otherwise(F.lit(0))
+    # Each confusion cell counts toward its true label (n, tp) and its
+    # predicted label (predicted); one aggregation gives all three per label.
+    parts = c.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("label").alias("l"), rows.alias("n"), hit.alias("tp"), F.lit(0).cast("bigint").alias("predicted")),
+                F.struct(F.col("prediction").alias("l"), F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("tp"), rows.alias("predicted")),
+            )
+        ).alias("p")
+    ).select("p.*")
+    j = parts.groupBy("l").agg(F.sum("n").alias("n"), F.sum("tp").alias("tp"), F.sum("predicted").alias("predicted"))
     fp = F.col("predicted") - F.col("tp")
     fn = F.col("n") - F.col("tp")
     denom = 2 * F.col("tp") + fp + fn
@@ -56,6 +65,9 @@ def binary_auc(scored: DataFrame, score: str, positive: F.Column) -> DataFrame:
     distributed sort of the scores, so no single task sees all rows.
     """
     data = scored.select(F.col(score).cast("double").alias("score"), positive.cast("double").alias("y"))
+    # Two passes read it (class counts, then the evaluator): keep the two
+    # columns rather than re-scoring; lost blocks are recomputed from lineage.
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     counts = data.agg(
         F.count(F.when(F.col("y") == 1, 1)).alias("positives"), F.count(F.when(F.col("y") == 0, 1)).alias("negatives")
     ).first()
@@ -64,4 +76,5 @@ def binary_auc(scored: DataFrame, score: str, positive: F.Column) -> DataFrame:
     if pos and neg:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="y", metricName="areaUnderROC", numBins=0)
         auc = float(evaluator.evaluate(data))
+    data.unpersist()
     return scored.sparkSession.createDataFrame([(pos, neg, auc)], "positives bigint, negatives bigint, auc double")

@@ -30,6 +30,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.operators.common import compute_once
+
 # Largest model (distinct terms) scored through the broadcast lookup.
 BROADCAST_TERMS = 2_000_000
 
@@ -133,7 +135,8 @@ def score_with_model(df: DataFrame, tokens: str, model: LinearTextModel) -> Data
     """Adds margin_<l>, probability_<l> and prediction through the broadcast lookup."""
     spark = df.sparkSession
     udf = _margins_udf(spark, model)
-    scored = df.withColumn("__m", udf(F.col(tokens)))
+    # Produced once per row even when later filters reference the prediction.
+    scored = compute_once(df, "__m", udf(F.col(tokens)))
     margins = [F.col(f"__m.m{i}") for i in range(len(model.labels))]
     return scored.select("*", *_prediction_columns(margins, model.labels)).drop("__m")
 
