@@ -25,7 +25,7 @@ from postflow.runtime import run_folder
 from postflow.sources import tables
 from postflow.sources.csv import LOSSLESS_READ
 from postflow.streaming import io
-from postflow.streaming.jobs import WindowFileWriter, WindowQuotaWriter, score_lines
+from postflow.streaming.jobs import WindowQuotaWriter, score_lines
 
 FEED_LATENESS = "1 minute"
 
@@ -75,11 +75,12 @@ def label_stream_windowed_quota(spark: SparkSession, folder: str, quota: int = 3
     window, in window order, until ``quota`` rows are written; then stop."""
     base = run_folder(spark, "label_stream_windowed_quota")
     windowed = feed_ops.sliding_windows(scored_feed(spark, folder)).select(
-        "window_start", "window_end", F.col("line").alias("tweet_text"), "prediction"
+        "window_start", "window_end", "arrived_at", F.col("line").alias("tweet_text"), "prediction"
     )
-    writer = WindowQuotaWriter(f"{base}/out", f"{base}/ledger", quota)
+    writer = WindowQuotaWriter(f"{base}/out", f"{base}/state", quota)
     query = io.start(windowed, f"{base}/checkpoint", sink=writer, name=f"quota_{uuid.uuid4().hex[:8]}")
     writer.stop.wait_or_finish(query)
+    writer.finish(spark)
     schema = "window_start timestamp, window_end timestamp, tweet_text string, prediction double"
     return read_csv_folder(spark, f"{base}/out", schema).select("window_start", "window_end", "tweet_text", "prediction")
 
@@ -99,11 +100,12 @@ def stream_label_to_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Label every windowed feed line, one CSV file per non-empty window."""
     base = run_folder(spark, "stream_label_to_csv")
     windowed = feed_ops.sliding_windows(scored_feed(spark, folder)).select(
-        "window_start", F.col("line").alias("tweet_text"), "prediction"
+        "window_start", "window_end", "arrived_at", F.col("line").alias("tweet_text"), "prediction"
     )
-    writer = WindowFileWriter(f"{base}/out", ["window_start", "tweet_text", "prediction"])
+    writer = WindowQuotaWriter(f"{base}/out", f"{base}/state", quota=None, columns=["window_start", "window_end", "tweet_text", "prediction"])
     io.run_available(io.start(windowed, f"{base}/checkpoint", sink=writer))
-    schema = "window_start timestamp, tweet_text string, prediction double"
+    writer.finish(spark)
+    schema = "window_start timestamp, window_end timestamp, tweet_text string, prediction double"
     return read_csv_folder(spark, f"{base}/out", schema).select("window_start", "tweet_text", "prediction")
 
 

@@ -88,12 +88,13 @@ def test_quota_writer_stops_after_three_windows(spark, feed):
     feed.write.parquet(f"{base}/landing")
     stream = io.parquet_stream(spark, f"{base}/landing", feed.schema)
     windowed = feed_ops.sliding_windows(stream).select(
-        "window_start", "window_end", F.col("line").alias("tweet_text"), F.lit(4.0).alias("prediction")
+        "window_start", "window_end", "arrived_at", F.col("line").alias("tweet_text"), F.lit(4.0).alias("prediction")
     )
-    writer = WindowQuotaWriter(f"{base}/out", f"{base}/ledger", quota=300)
+    writer = WindowQuotaWriter(f"{base}/out", f"{base}/state", quota=300)
     query = io.start(windowed, f"{base}/checkpoint", sink=writer)
     writer.stop.wait_or_finish(query, timeout_s=300)
-    written = spark.read.parquet(f"{base}/ledger").orderBy("window_start").collect()
+    writer.finish(spark)
+    written = spark.read.parquet(f"{base}/state/ledger").orderBy("window_start").collect()
     assert [r.rows for r in written] == [57, 121, 132]
     assert writer.stop.is_set()
     files = spark.read.option("header", "true").csv(f"{base}/out")
@@ -141,3 +142,24 @@ def test_upsert_log_keeps_the_latest_counts(spark, feed):
     io.run_available(io.start(counts, f"{base}/checkpoint", sink=io.UpsertLog(f"{base}/log"), mode="update"), timeout_s=300)
     latest = io.UpsertLog.latest(spark, f"{base}/log", ["window_start", "window_end"]).orderBy("window_start")
     assert [r.rows for r in latest.collect()] == WINDOW_ROWS + [ARRIVALS[-1]]
+
+
+def test_quota_writer_keeps_windows_whole_across_micro_batches(spark, feed):
+    """Files land every 10 s of arrival; windows span two of them."""
+    base = scratch()
+    for b in range(len(ARRIVALS)):
+        lo = T0 + dt.timedelta(seconds=10 * b)
+        part = feed.where((F.col("arrived_at") >= lo) & (F.col("arrived_at") < lo + dt.timedelta(seconds=10)))
+        part.coalesce(1).write.parquet(f"{base}/landing/slice={b:04d}")
+    stream = io.parquet_stream(spark, f"{base}/landing/*", feed.schema, max_files_per_trigger=1)
+    windowed = feed_ops.sliding_windows(stream).select(
+        "window_start", "window_end", "arrived_at", F.col("line").alias("tweet_text"), F.lit(4.0).alias("prediction")
+    )
+    writer = WindowQuotaWriter(f"{base}/out", f"{base}/state", quota=10**9, lateness_s=0)
+    query = io.start(windowed, f"{base}/checkpoint", sink=writer)
+    writer.stop.wait_or_finish(query, timeout_s=600)
+    writer.finish(spark)
+    ledger = spark.read.parquet(f"{base}/state/ledger").orderBy("window_start").collect()
+    assert [r.rows for r in ledger] == WINDOW_ROWS + [ARRIVALS[-1]]
+    files = spark.read.option("header", "true").csv(f"{base}/out")
+    assert files.count() == 2 * sum(ARRIVALS)
