@@ -227,9 +227,8 @@ def top_bigrams(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k most frequent bigrams of the corpus and the rows holding each."""
     words = tables.training_posts(spark, folder).select(T.word_tokens("text").alias("words"))
     posts = words.select(T.ngrams("words", 2).alias("bigrams"))
-    counts = posts.select(F.explode(T.term_counts("bigrams")).alias("tc")).groupBy(F.col("tc.term").alias("bigram")).agg(
-        F.sum("tc.n").cast("bigint").alias("occurrences"), F.count("*").alias("posts")
-    )
+    stats = vocab_ops.term_statistics(posts, "bigrams")
+    counts = stats.select(F.col("term").alias("bigram"), F.col("term_freq").alias("occurrences"), F.col("doc_freq").alias("posts"))
     top = counts.orderBy(F.col("occurrences").desc(), F.col("bigram").asc()).limit(k)
     order = Window.orderBy(F.col("occurrences").desc(), F.col("bigram").asc())
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "bigram", "occurrences", "posts")

@@ -21,7 +21,7 @@ from postflow.operators.scoring import LinearTextModel, round_scores
 from postflow.plans.feed import SPACE_WORDS_SQL, _epoch_bucket_sql
 from postflow.plans.common import MARGINS_SQL, PREDICTION_SQL, probability_sql
 from postflow.plans.status import COLLECT_CLEAN_POSTS_SQL
-from postflow.runtime import run_folder
+from postflow.runtime import run_folder, use_rocksdb_state
 from postflow.sources import tables
 from postflow.sources.csv import LOSSLESS_READ
 from postflow.streaming import io
@@ -192,6 +192,7 @@ select window_start, prediction, rows, round(rows / sum(rows) over (partition by
 
 
 def _upsert_aggregate(spark: SparkSession, job: str, aggregated: DataFrame, keys: list[str]) -> DataFrame:
+    use_rocksdb_state(spark)
     base = run_folder(spark, job)
     io.run_available(io.start(aggregated, f"{base}/checkpoint", sink=io.UpsertLog(f"{base}/log"), mode="update"))
     try:
@@ -278,6 +279,7 @@ from feed_lines"""
 def stream_collect_clean_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The collector over the status stream: parse, quarantine, keep tracked
     English posts, keep each post's earliest copy across batches, clean."""
+    use_rocksdb_state(spark)
     base = run_folder(spark, "stream_collect_clean_posts")
     events = io.table_stream(spark, folder, tables.STATUS_EVENTS)
     quarantine = status_ops.quarantine(events)
@@ -304,6 +306,7 @@ def event_time_counts_with_watermark(spark: SparkSession, folder: str, lateness:
     than the allowance are dropped, and a minute is emitted once the
     watermark has passed its end (append mode).
     """
+    use_rocksdb_state(spark)
     base = run_folder(spark, "event_time_counts_with_watermark")
     posts = status_ops.posts(io.table_stream(spark, folder, tables.STATUS_EVENTS)).where(F.col("created_at").isNotNull())
     once = posts.withWatermark("created_at", lateness).dropDuplicatesWithinWatermark(["id"])

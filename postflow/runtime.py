@@ -41,3 +41,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off the JVM heap, spilling to local
+    disk, checkpointed to the shared folder) unless the session names another
+    provider. Stateful jobs whose state grows with distinct keys call this
+    before they start; it applies to new checkpoints only."""
+    if spark.conf.get(STATE_STORE_CONF, DEFAULT_PROVIDER) == DEFAULT_PROVIDER:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
