@@ -81,7 +81,9 @@ class ModelTooLarge(ValueError):
     """The model table is larger than the broadcast bound."""
 
 
+# Per Python worker: lookup structures of the models scored most recently.
 _LOOKUP_CACHE: dict[str, tuple[pd.Index, np.ndarray, np.ndarray]] = {}
+_LOOKUP_CACHE_SIZE = 4
 
 
 def _margins_udf(spark: SparkSession, model: LinearTextModel):
@@ -97,6 +99,8 @@ def _margins_udf(spark: SparkSession, model: LinearTextModel):
             terms, weights, intercepts = bc.value
             padded = np.vstack([weights, np.zeros((1, weights.shape[1]))])
             cached = (pd.Index(terms), padded, intercepts)
+            while len(_LOOKUP_CACHE) >= _LOOKUP_CACHE_SIZE:
+                _LOOKUP_CACHE.pop(next(iter(_LOOKUP_CACHE)))
             _LOOKUP_CACHE[key] = cached
         index, padded, intercepts = cached
         n = len(tokens)
