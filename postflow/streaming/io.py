@@ -137,6 +137,10 @@ class StopSignal:
         waited = 0.0
         while query.isActive:
             if self._event.is_set():
+                # Let the batch that raised the signal commit before stopping,
+                # so no write is interrupted half-way.
+                while query.isActive and query.status.get("isTriggerActive"):
+                    query.awaitTermination(poll_s)
                 query.stop()
                 break
             query.awaitTermination(poll_s)
