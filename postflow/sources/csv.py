@@ -15,7 +15,8 @@ Two dialects are used:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 NULL_MARK = "\u0000"
@@ -95,3 +96,32 @@ def compact(spark: SparkSession, source: str, target: str, schema: StructType |
     In append mode a rerun adds another full copy, as a plain append does.
     """
     write_csv(read_headed(spark, source, schema), target, mode=mode, files=files)
+
+
+def read_result_files(spark: SparkSession, path: str, dialect: dict | None = None) -> DataFrame:
+    """Rows of labelled-output files: source_file, written_at, line_no,
+    tweet_text, prediction (all text as written).
+
+    Files are read with their header (legacy dialect by default, one record
+    per line as the files were read back before). ``written_at`` is the
+    file's modification time and ``line_no`` the row's position in its file;
+    each file is small and read by one task, so the position follows the
+    file's order.
+    """
+    rows = (
+        spark.read.options(**(dialect or LEGACY_READ))
+        .option("header", "true")
+        .schema("tweet_text string, prediction string")
+        .csv(path)
+        .select(
+            F.col("_metadata.file_name").alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("written_at"),
+            F.monotonically_increasing_id().alias("_pos"),
+            "tweet_text",
+            "prediction",
+        )
+    )
+    order = Window.partitionBy("source_file").orderBy("_pos")
+    return rows.select(
+        "source_file", "written_at", F.row_number().over(order).cast("int").alias("line_no"), "tweet_text", "prediction"
+    )

@@ -124,3 +124,25 @@ def test_compact_appends_a_copy(spark):
     assert C.read_headed(spark, f"{base}/out", "tweet_text string, prediction string").count() == 2
     C.compact(spark, f"{base}/in", f"{base}/out", "tweet_text string, prediction string", files=1)
     assert C.read_headed(spark, f"{base}/out", "tweet_text string, prediction string").count() == 4
+
+
+def test_read_result_files_in_the_legacy_dialect(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up output files in the legacy dialect: backslash-escaped quotes.
+    files = {
+        "part-00000-a-c000.csv": 'tweet_text,prediction\nfirst post,4.0\n"say \\"hi\\", ok",0.0\n',
+        "part-00000-b-c000.csv": "tweet_text,prediction\nsecond,2.0\nthird,2.0\nfourth,4.0\n",
+    }
+    for name, body in files.items():
+        with open(f"{base}/{name}", "w") as fh:
+            fh.write(body)
+    rows = C.read_result_files(spark, base).collect()
+    got = {(r.source_file, r.line_no): (r.tweet_text, r.prediction) for r in rows}
+    assert got == {
+        ("part-00000-a-c000.csv", 1): ("first post", "4.0"),
+        ("part-00000-a-c000.csv", 2): ('say "hi", ok', "0.0"),
+        ("part-00000-b-c000.csv", 1): ("second", "2.0"),
+        ("part-00000-b-c000.csv", 2): ("third", "2.0"),
+        ("part-00000-b-c000.csv", 3): ("fourth", "4.0"),
+    }
+    assert all(r.written_at is not None for r in rows)
