@@ -16,6 +16,7 @@ from __future__ import annotations
 import threading
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -91,8 +92,15 @@ class BatchFolderWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         out = self.transform(batch, batch_id) if self.transform else batch
-        if out.isEmpty():
-            return
+        # Read twice (emptiness check, write): compute it once.
+        out = out.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not out.isEmpty():
+                self._write(out, batch_id)
+        finally:
+            out.unpersist()
+
+    def _write(self, out: DataFrame, batch_id: int) -> None:
         if self.files:
             out = out.repartition(self.files)
         writer = out.write.mode("overwrite")
