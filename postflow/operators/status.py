@@ -17,9 +17,10 @@ from postflow.functions import status as S
 from postflow.functions.text import clean_whitespace, unicode_word_tokens
 from postflow.operators.common import compute_once
 
-# Largest keyword list matched as an in-expression literal; beyond it the
-# match runs as a join.
-LITERAL_KEYWORDS = 100_000
+# Largest keyword list matched as an in-expression literal. The per-row set
+# intersection builds a hash set of the list for every row, so its cost
+# grows with the list; beyond this size the match runs as a join.
+LITERAL_KEYWORDS = 1_000
 
 
 def parse_records(events: DataFrame, payload: str = "payload") -> DataFrame:
@@ -136,14 +137,16 @@ def keyword_list(tracked: DataFrame, limit: int = LITERAL_KEYWORDS) -> list[str]
     return sorted(r["keyword"] for r in rows)
 
 
-def match_keywords(df: DataFrame, text: str, tracked: DataFrame) -> DataFrame:
+def match_keywords(df: DataFrame, text: str, tracked: DataFrame, literal_limit: int = LITERAL_KEYWORDS) -> DataFrame:
     """Rows whose text holds an active keyword as a whole word, with ``matched``.
 
     ``matched`` lists the distinct matched keywords in ascending order.
-    Keyword lists of bounded size are inlined as a literal array (a hash-set
-    intersection per row, no shuffle); larger lists are matched with a join.
+    Keyword lists of up to ``literal_limit`` entries are inlined as a literal
+    array (a set intersection per row, no shuffle); larger lists are matched
+    by joining each row's distinct tokens with the keywords and regrouping
+    the (rare) matches by row.
     """
-    words = keyword_list(tracked)
+    words = keyword_list(tracked, literal_limit)
     if words is not None:
         kw = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
         matched = F.array_sort(F.array_intersect(unicode_word_tokens(F.col(text)), kw))

@@ -87,6 +87,16 @@ def test_keyword_match_laws(spark):
     assert got == {"#Movie! tonight": ["movie"], "movie's end": ["movie"], "Trailer and movie": ["movie", "trailer"]}
 
 
+def test_keyword_match_paths_agree(spark):
+    tracked = spark.createDataFrame([(" Movie ", True), ("trailer", True), ("film", False)], "term string, active boolean")
+    lines = spark.createDataFrame(
+        [("#Movie! tonight",), ("moviegoer",), ("Trailer and movie movie",), ("film",), ("",)], "line string"
+    )
+    literal = sorted((r.line, r.matched) for r in S.match_keywords(lines, "line", tracked).collect())
+    joined = sorted((r.line, r.matched) for r in S.match_keywords(lines, "line", tracked, literal_limit=0).collect())
+    assert literal == joined == [("#Movie! tonight", ["movie"]), ("Trailer and movie movie", ["movie", "trailer"])]
+
+
 def test_collect_clean_posts_takes_earliest_copy(spark, events):
     tracked = spark.createDataFrame([("movie", True)], "term string, active boolean")
     out = {r.status_id: r for r in S.collect_clean_posts(S.posts(events), tracked).collect()}
