@@ -42,13 +42,14 @@ def post_columns(parsed: DataFrame) -> list[F.Column]:
         F.when(ok, u["screen_name"]).alias("screen_name"),
         F.when(ok, s["lang"]).alias("lang"),
         F.when(ok, S.post_text(s)).alias("post_text"),
+        F.when(ok, s["user"]).alias("_user_json"),
     ]
 
 
 def extract_fields(events: DataFrame) -> DataFrame:
     """One row per record: status_id, received_at and the typed post fields."""
     parsed = parse_records(events)
-    return parsed.select("status_id", "received_at", *post_columns(parsed)).drop("id")
+    return parsed.select("status_id", "received_at", *post_columns(parsed)).drop("id", "_user_json")
 
 
 def classify(events: DataFrame) -> DataFrame:
@@ -98,7 +99,9 @@ def posts_per_user(post_rows: DataFrame) -> DataFrame:
     partial aggregation collapses each partition to one row per author before
     the shuffle, so a hot author costs no more than any other.
     """
-    with_user = post_rows.where(F.col("user_id").rlike(r"^-?[0-9]+$"))
+    # A numeric id: digits in the parsed value and no quotes in the raw object.
+    numeric = F.col("user_id").rlike(r"^-?[0-9]+$") & F.col("_user_json").rlike(r'"id":-?[0-9]')
+    with_user = post_rows.where(numeric)
     per_post = with_user.groupBy("user_id", "id").agg(
         F.min("created_at").alias("first_created_at"), F.max("created_at").alias("last_created_at")
     )
@@ -129,15 +132,17 @@ def active_keywords(tracked: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def keyword_list(tracked: DataFrame, limit: int = LITERAL_KEYWORDS) -> list[str] | None:
-    """The keywords as a Python list, or None when there are more than ``limit``."""
+def keyword_list(tracked: DataFrame, limit: int | None = None) -> list[str] | None:
+    """The keywords as a Python list, or None when there are more than ``limit``
+    (default ``LITERAL_KEYWORDS``)."""
+    limit = LITERAL_KEYWORDS if limit is None else limit
     rows = active_keywords(tracked).limit(limit + 1).collect()
     if len(rows) > limit:
         return None
     return sorted(r["keyword"] for r in rows)
 
 
-def match_keywords(df: DataFrame, text: str, tracked: DataFrame, literal_limit: int = LITERAL_KEYWORDS) -> DataFrame:
+def match_keywords(df: DataFrame, text: str, tracked: DataFrame, literal_limit: int | None = None) -> DataFrame:
     """Rows whose text holds an active keyword as a whole word, with ``matched``.
 
     ``matched`` lists the distinct matched keywords in ascending order.
@@ -168,21 +173,55 @@ def earliest_copy(post_rows: DataFrame) -> DataFrame:
     return first.select("id", "_first.*")
 
 
-def collect_clean_posts(post_rows: DataFrame, tracked: DataFrame, langs: Sequence[str] = ("en",)) -> DataFrame:
-    """Clean lines of tracked posts in the given languages, one per post id.
+def earliest_clean_copy(post_rows: DataFrame, tracked: DataFrame, langs: Sequence[str] = ("en",)) -> DataFrame:
+    """Per post id, its earliest received copy: ``first`` holds received_at,
+    whether that copy passes the collector's filters (text present, language,
+    tracked keyword) and, only when it passes, user_id, screen_name and the
+    cleaned line.
 
-    Copies of a post share id and payload, so the language and keyword
-    filters run before de-duplication and only matching posts are shuffled.
+    Copies that fail carry just their time and flag, so the shuffle (or the
+    stream's state) holds full texts only for posts that are sent on.
     """
-    kept = filter_language(post_rows.where(F.col("post_text").isNotNull()), langs)
-    matched = match_keywords(kept, "post_text", tracked).drop("matched")
-    first = earliest_copy(matched.select("id", "received_at", "user_id", "screen_name", "post_text"))
-    return first.select(
+    keywords = keyword_list(tracked)
+    text = F.col("post_text")
+    base = text.isNotNull() & F.coalesce(F.col("lang").isin(*langs), F.lit(False))
+    if keywords is not None:
+        kw = F.array(*[F.lit(w) for w in keywords]) if keywords else F.array().cast("array<string>")
+        passes = base & (F.size(F.array_intersect(unicode_word_tokens(text), kw)) > 0)
+        flagged = compute_once(post_rows, "_passes", F.coalesce(passes, F.lit(False)))
+    else:
+        # Large keyword lists: match each row's distinct tokens with a join.
+        keyed = post_rows.withColumn("_row", F.monotonically_increasing_id())
+        hits = (
+            keyed.select("_row", F.explode(F.array_distinct(unicode_word_tokens(text))).alias("keyword"))
+            .join(active_keywords(tracked), "keyword")
+            .select("_row")
+            .distinct()
+            .withColumn("_hit", F.lit(True))
+        )
+        flagged = keyed.join(hits, "_row", "left").withColumn(
+            "_passes", F.coalesce(base & F.coalesce(F.col("_hit"), F.lit(False)), F.lit(False))
+        ).drop("_row", "_hit")
+    copy = F.struct(
+        F.col("received_at").alias("received_at"),
+        F.col("_passes").alias("passes"),
+        F.when(F.col("_passes"), F.col("user_id")).alias("user_id"),
+        F.when(F.col("_passes"), F.col("screen_name")).alias("screen_name"),
+        F.when(F.col("_passes"), clean_whitespace(text)).alias("line"),
+    )
+    return flagged.groupBy("id").agg(F.min(copy).alias("first"))
+
+
+def collect_clean_posts(post_rows: DataFrame, tracked: DataFrame, langs: Sequence[str] = ("en",)) -> DataFrame:
+    """Clean lines of tracked posts in the given languages, one per post id,
+    decided on each post's earliest received copy."""
+    first = earliest_clean_copy(post_rows, tracked, langs)
+    return first.where(F.col("first.passes")).select(
         F.col("id").alias("status_id"),
-        "user_id",
-        "screen_name",
-        clean_whitespace(F.col("post_text")).alias("line"),
-        "received_at",
+        "first.user_id",
+        "first.screen_name",
+        "first.line",
+        "first.received_at",
     )
 
 

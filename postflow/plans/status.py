@@ -143,15 +143,18 @@ def collect_clean_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 COLLECT_CLEAN_POSTS_SQL = f"""
 with {PARSED_SQL}, {KEYWORDS_SQL.strip()},
+flagged as (
+  select *, coalesce(post_text is not null and lang = 'en'
+    and len(list_intersect(regexp_extract_all(lower(post_text), '[\\p{{L}}\\p{{Nd}}_]+'),
+                           (select list(keyword) from keywords))) > 0, false) as passes
+  from posts),
 first as (
-  select id, arg_min(struct_pack(received_at, user_id, screen_name, post_text), struct_pack(received_at, user_id, screen_name, post_text)) as f
-  from posts
-  where post_text is not null and lang = 'en'
-    and len(list_intersect(regexp_extract_all(lower(post_text), '[\\p{{L}}\\p{{Nd}}_]+'), (select list(keyword) from keywords))) > 0
-  group by id)
-select id as status_id, f.user_id, f.screen_name, regexp_replace(f.post_text, '[\\n\\t]', ' ', 'g') as line,
-       f.received_at
-from first"""
+  select id, min(struct_pack(received_at := received_at, passes := passes,
+                             user_id := case when passes then user_id end,
+                             screen_name := case when passes then screen_name end,
+                             line := case when passes then regexp_replace(post_text, '[\\n\\t]', ' ', 'g') end)) as f
+  from flagged group by id)
+select id as status_id, f.user_id, f.screen_name, f.line, f.received_at from first where f.passes"""
 
 
 def filter_tracked_keywords(spark: SparkSession, folder: str) -> DataFrame:

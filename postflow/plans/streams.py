@@ -284,14 +284,12 @@ def stream_collect_clean_posts(spark: SparkSession, folder: str) -> DataFrame:
     events = io.table_stream(spark, folder, tables.STATUS_EVENTS)
     quarantine = status_ops.quarantine(events)
     io.run_available(io.start(quarantine, f"{base}/quarantine_checkpoint", path=f"{base}/quarantine", fmt="parquet"))
-    posts = status_ops.posts(events).where(F.col("post_text").isNotNull())
-    kept = status_ops.match_keywords(status_ops.filter_language(posts), "post_text", tables.tracked_terms(spark, folder))
-    earliest = kept.groupBy("id").agg(
-        F.min(F.struct("received_at", "user_id", T.clean_whitespace(F.col("post_text")).alias("line"))).alias("first")
-    )
+    earliest = status_ops.earliest_clean_copy(status_ops.posts(events), tables.tracked_terms(spark, folder))
     io.run_available(io.start(earliest, f"{base}/checkpoint", sink=io.UpsertLog(f"{base}/log"), mode="update"))
     latest = io.UpsertLog.latest(spark, f"{base}/log", ["id"])
-    return latest.select(F.col("id").alias("status_id"), "first.user_id", "first.line", "first.received_at")
+    return latest.where(F.col("first.passes")).select(
+        F.col("id").alias("status_id"), "first.user_id", "first.line", "first.received_at"
+    )
 
 
 STREAM_COLLECT_CLEAN_POSTS_SQL = (

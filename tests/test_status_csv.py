@@ -105,6 +105,23 @@ def test_collect_clean_posts_takes_earliest_copy(spark, events):
     assert out[12].line == "the whole text about a #Movie!"
 
 
+def test_collector_decides_on_the_earliest_copy(spark):
+    # Made-up copies of one post whose payloads differ: the earliest copy is
+    # not English, so the post is not sent on even though a later copy is.
+    first = '{"id":21,"text":"movie night","lang":"und","user":{"id":1}}'
+    later = '{"id":21,"text":"movie night","lang":"en","user":{"id":1}}'
+    rows = [(21, T0, first), (21, T0 + dt.timedelta(seconds=5), later), (22, T0, later.replace("21", "22"))]
+    events = spark.createDataFrame(rows, "status_id long, received_at timestamp, payload string")
+    tracked = spark.createDataFrame([("movie", True)], "term string, active boolean")
+    for limit in (1000, 0):
+        S.LITERAL_KEYWORDS, saved = limit, S.LITERAL_KEYWORDS
+        try:
+            out = S.collect_clean_posts(S.posts(events), tracked).collect()
+        finally:
+            S.LITERAL_KEYWORDS = saved
+        assert [r.status_id for r in out] == [22]
+
+
 HOSTILE = [" outer spaces ", 'q"r,s', "", "line\nbreak", None, "trailing\\", "cr\rlf\r\n", "tab\there", "ünï 😂"]
 
 
