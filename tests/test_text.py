@@ -127,3 +127,40 @@ def test_hashtags(spark):
 def test_unicode_word_tokens_for_keywords(spark):
     got = one(spark, T.unicode_word_tokens("t"), ["#Movie! movie's moviegoer ｍｏｖｉｅ película"])
     assert got == [["movie", "movie", "s", "moviegoer", "ｍｏｖｉｅ", "película"]]
+
+
+def java_whitespace_split(text: str) -> list[str]:
+    """Lower-case, then split at each whitespace character and drop trailing empties."""
+    parts = re.split(r"[ \t\n\x0b\f\r]", text.lower())
+    if text == "":
+        return [""]
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def python_word_tokens(text: str) -> list[str]:
+    return re.findall(r"[a-z0-9_]+", text.replace("İ", "i").lower())
+
+
+TEXT_ALPHABET = st.sampled_from(list("aZ_9 \t\n\r\x0b\f.,'#@é😂İ-"))
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet=TEXT_ALPHABET, max_size=25), min_size=1, max_size=10))
+def test_whitespace_tokens_match_java_split(spark, texts):
+    assert one(spark, T.whitespace_tokens("t"), texts) == [java_whitespace_split(t) for t in texts]
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet=TEXT_ALPHABET, max_size=25), min_size=1, max_size=10))
+def test_word_tokens_match_python_regex(spark, texts):
+    assert one(spark, T.word_tokens("t"), texts) == [python_word_tokens(t) for t in texts]
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a", "b", "The", "RT", "x y"]), max_size=8), min_size=1, max_size=8))
+def test_bigrams_match_python(spark, rows):
+    df = spark.createDataFrame([(r,) for r in rows], "w array<string>")
+    got = [r[0] for r in df.select(T.ngrams("w", 2)).collect()]
+    assert got == [[f"{a} {b}" for a, b in zip(r, r[1:])] for r in rows]
