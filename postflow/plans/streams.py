@@ -18,7 +18,7 @@ from postflow.functions import text as T
 from postflow.operators import feed as feed_ops
 from postflow.operators import status as status_ops
 from postflow.operators.scoring import LinearTextModel, round_scores
-from postflow.plans.feed import SPACE_WORDS_SQL, _epoch_bucket_sql
+from postflow.plans.feed import RUNNING_TOTAL_SQL, SPACE_WORDS_SQL, _epoch_bucket_sql
 from postflow.plans.common import MARGINS_SQL, PREDICTION_SQL, probability_sql
 from postflow.plans.status import COLLECT_CLEAN_POSTS_SQL
 from postflow.runtime import run_folder, use_rocksdb_state
@@ -226,6 +226,18 @@ select {_epoch_bucket_sql('arrived_at', 10)} as interval_start,
 from feed_lines group by 1, 2"""
 
 
+def running_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per 10 s interval of the streamed feed and the running total so far.
+
+    The interval counts are kept by the stream (update mode, watermarked
+    state); the running sum is then taken over the interval table, whose size
+    is bounded by the covered time span.
+    """
+    lines = feed_stream(spark, folder).withWatermark("arrived_at", FEED_LATENESS)
+    per_interval = _upsert_aggregate(spark, "running_total", feed_ops.lines_per_interval(lines), ["interval_start", "interval_end"])
+    return feed_ops.running_total(per_interval)
+
+
 def repeat_text_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative count per exact line text over the streamed feed."""
     return _upsert_aggregate(spark, "repeat_text_counts", feed_ops.text_counts(feed_stream(spark, folder)), ["line"])
