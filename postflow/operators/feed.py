@@ -141,7 +141,8 @@ def distinct_lines_per_hour(lines: DataFrame, text: str = "line", ts: str = "arr
     )
     per_hour = hourly.select("hour", "lines", F.hll_sketch_estimate("sketch").alias("distinct_estimate"))
     overall = hourly.agg(
-        F.sum("lines").alias("lines"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate")
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).cast("bigint").alias("distinct_estimate"),
     ).select(F.lit(None).cast("timestamp").alias("hour"), "lines", "distinct_estimate")
     return per_hour.unionByName(overall)
 

@@ -36,7 +36,7 @@ def export_scored_to_csv(spark: SparkSession, folder: str) -> DataFrame:
     )
     staged.write.parquet(f"{base}/staged")
     view = f"scored_rows_{uuid.uuid4().hex[:12]}"
-    spark.read.parquet(f"{base}/staged").createOrReplaceTempView(view)
+    spark.read.schema(staged.schema).parquet(f"{base}/staged").createOrReplaceTempView(view)
     selected = spark.sql(f"SELECT tweet_text, prediction FROM {view}")
     csv_io.write_csv(selected, f"{base}/export", mode="overwrite")
     return csv_io.read_headed(spark, f"{base}/export", "tweet_text string, prediction double")

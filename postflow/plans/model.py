@@ -89,4 +89,4 @@ def score_feed_with_fitted_model(spark: SparkSession, folder: str) -> DataFrame:
     feed = io.table_stream(spark, folder, tables.FEED_LINES).select("arrived_at", F.col("line").alias("tweet_text"))
     labelled = clf.score(loaded, feed).select("arrived_at", "tweet_text", "prediction")
     io.run_available(io.start(labelled, f"{base}/checkpoint", path=f"{base}/out", fmt="parquet"))
-    return spark.read.parquet(f"{base}/out")
+    return io.read_sink(spark, f"{base}/out", labelled.schema)

@@ -68,10 +68,9 @@ def broken_result_rows(spark: SparkSession, folder: str) -> DataFrame:
     rows = _rows(spark, folder)
     base = run_folder(spark, "broken_result_rows")
     result_ops.good_rows(rows).write.parquet(f"{base}/good")
-    result_ops.broken_rows(rows).select("source_file", "line_no", "tweet_text", "prediction").write.parquet(
-        f"{base}/quarantine"
-    )
-    return spark.read.parquet(f"{base}/quarantine")
+    broken = result_ops.broken_rows(rows).select("source_file", "line_no", "tweet_text", "prediction")
+    broken.write.parquet(f"{base}/quarantine")
+    return spark.read.schema(broken.schema).parquet(f"{base}/quarantine")
 
 
 BROKEN_RESULT_ROWS_SQL = f"""

@@ -43,8 +43,9 @@ def classified_records(spark: SparkSession, folder: str, job: str, base: str | N
     """Parse the status table once and store posts and quarantined records
     side by side (partitioned by ``kind``); returns the stored records."""
     path = f"{base or run_folder(spark, job)}/records"
-    status_ops.write_classified(tables.status_events(spark, folder), path)
-    return spark.read.parquet(path)
+    records = status_ops.classify(tables.status_events(spark, folder))
+    records.write.partitionBy("kind").parquet(path)
+    return spark.read.schema(records.schema).parquet(path)
 
 
 def _posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +139,7 @@ def collect_clean_posts(spark: SparkSession, folder: str) -> DataFrame:
     posts = records.where(F.col("kind") == "post").drop("kind", "reason")
     lines = status_ops.collect_clean_posts(posts, tables.tracked_terms(spark, folder))
     lines.write.parquet(f"{base}/lines")
-    return spark.read.parquet(f"{base}/lines")
+    return spark.read.schema(lines.schema).parquet(f"{base}/lines")
 
 
 COLLECT_CLEAN_POSTS_SQL = f"""

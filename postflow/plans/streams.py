@@ -129,7 +129,7 @@ def score_stream_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
         "prediction",
     )
     io.run_available(io.start(scored, f"{base}/checkpoint", path=f"{base}/out", fmt="parquet"))
-    return spark.read.parquet(f"{base}/out")
+    return io.read_sink(spark, f"{base}/out", scored.schema)
 
 
 SCORE_STREAM_TO_PARQUET_SQL = f"""
@@ -145,7 +145,7 @@ def stream_predictions_as_text(spark: SparkSession, folder: str) -> DataFrame:
     base = run_folder(spark, "stream_predictions_as_text")
     values = scored_feed(spark, folder).select(F.col("prediction").cast("string").alias("value"))
     io.run_available(io.start(values, f"{base}/checkpoint", path=f"{base}/out", fmt="text"))
-    return spark.read.text(f"{base}/out")
+    return io.read_sink(spark, f"{base}/out", values.schema, fmt="text")
 
 
 STREAM_PREDICTIONS_AS_TEXT_SQL = f"""
@@ -195,10 +195,7 @@ def _upsert_aggregate(spark: SparkSession, job: str, aggregated: DataFrame, keys
     use_rocksdb_state(spark)
     base = run_folder(spark, job)
     io.run_available(io.start(aggregated, f"{base}/checkpoint", sink=io.UpsertLog(f"{base}/log"), mode="update"))
-    try:
-        return io.UpsertLog.latest(spark, f"{base}/log", keys)
-    except AnalysisException:
-        return spark.createDataFrame([], aggregated.schema)
+    return io.UpsertLog.latest(spark, f"{base}/log", keys, aggregated.schema)
 
 
 def rows_per_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,7 +295,7 @@ def stream_collect_clean_posts(spark: SparkSession, folder: str) -> DataFrame:
     io.run_available(io.start(quarantine, f"{base}/quarantine_checkpoint", path=f"{base}/quarantine", fmt="parquet"))
     earliest = status_ops.earliest_clean_copy(status_ops.posts(events), tables.tracked_terms(spark, folder))
     io.run_available(io.start(earliest, f"{base}/checkpoint", sink=io.UpsertLog(f"{base}/log"), mode="update"))
-    latest = io.UpsertLog.latest(spark, f"{base}/log", ["id"])
+    latest = io.UpsertLog.latest(spark, f"{base}/log", ["id"], earliest.schema)
     return latest.where(F.col("first.passes")).select(
         F.col("id").alias("status_id"), "first.user_id", "first.line", "first.received_at"
     )
@@ -325,4 +322,4 @@ def event_time_counts_with_watermark(spark: SparkSession, folder: str, lateness:
         F.col("w.start").alias("minute_start"), F.col("w.end").alias("minute_end"), "posts"
     )
     io.run_available(io.start(counts, f"{base}/checkpoint", path=f"{base}/out", fmt="parquet", mode="append"))
-    return spark.read.parquet(f"{base}/out")
+    return io.read_sink(spark, f"{base}/out", counts.schema)

@@ -20,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from postflow.sources.csv import LOSSLESS_WRITE
 
@@ -76,6 +77,12 @@ def run_available(query: StreamingQuery, timeout_s: float | None = None) -> Stre
     return query
 
 
+def read_sink(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Contents of a file sink, read with the stream's schema so that a sink
+    that received no rows reads as an empty table."""
+    return spark.read.schema(schema).format(fmt).load(path)
+
+
 class BatchFolderWriter:
     """``foreachBatch`` sink: each micro-batch overwrites ``<path>/batch_id=<id>``.
 
@@ -120,9 +127,19 @@ class UpsertLog(BatchFolderWriter):
         super().__init__(path, "parquet")
 
     @staticmethod
-    def latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-        """The newest version of every key (one aggregation over the log)."""
-        log = spark.read.parquet(path)
+    def latest(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
+        """The newest version of every key (one aggregation over the log).
+
+        ``schema`` (the aggregation's schema) lets a log that received no
+        rows read as an empty table.
+        """
+        if schema is not None:
+            try:
+                log = spark.read.parquet(path)
+            except AnalysisException:
+                return spark.createDataFrame([], schema)
+        else:
+            log = spark.read.parquet(path)
         values = [c for c in log.columns if c not in keys and c != "batch_id"]
         newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return newest.select(*keys, "_v.*")
