@@ -80,3 +80,26 @@ select source_file, line_no, tweet_text, prediction from result_rows where not {
 def recover_arrivals_from_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Per result file: run, batch number and the posts new in its batch."""
     return result_ops.recover_arrivals(_rows(spark, folder))
+
+
+RECOVER_ARRIVALS_FROM_WINDOWS_SQL = f"""
+with files as (
+  select source_file, max(written_at) as written_at, count(*)::bigint as rows,
+         count(*) filter (where {VALID_PREDICTION_SQL})::bigint as posts
+  from result_rows group by source_file),
+gaps as (
+  select *, epoch_us(written_at) - lag(epoch_us(written_at)) over (order by written_at, source_file) as gap_us from files),
+runs as (
+  select *, sum(case when gap_us is null or gap_us > 15000000 then 1 else 0 end)
+              over (order by written_at, source_file rows between unbounded preceding and current row) as run
+  from gaps),
+numbered as (
+  select *, row_number() over (partition by run order by written_at, source_file) as batch from runs),
+alt as (
+  select *, sum(case when batch % 2 = 0 then posts else -posts end)
+              over (partition by run order by written_at, source_file rows between unbounded preceding and current row) as s
+  from numbered)
+select min(written_at) over (partition by run) as run_start, batch::int as batch, source_file, written_at, rows, posts,
+       (case when batch % 2 = 0 then s else -s end)::bigint as arrivals,
+       (posts - case when batch % 2 = 0 then s else -s end)::bigint as repeated
+from alt"""

@@ -20,7 +20,7 @@ from postflow.operators import status as status_ops
 from postflow.operators.scoring import LinearTextModel, round_scores
 from postflow.plans.feed import RUNNING_TOTAL_SQL, SPACE_WORDS_SQL, _epoch_bucket_sql
 from postflow.plans.common import MARGINS_SQL, PREDICTION_SQL, probability_sql
-from postflow.plans.status import COLLECT_CLEAN_POSTS_SQL
+from postflow.plans.status import COLLECT_CLEAN_POSTS_SQL, PARSED_SQL
 from postflow.runtime import run_folder, use_rocksdb_state
 from postflow.sources import tables
 from postflow.sources.csv import LOSSLESS_READ
@@ -323,3 +323,13 @@ def event_time_counts_with_watermark(spark: SparkSession, folder: str, lateness:
     )
     io.run_available(io.start(counts, f"{base}/checkpoint", path=f"{base}/out", fmt="parquet", mode="append"))
     return io.read_sink(spark, f"{base}/out", counts.schema)
+
+
+# Minutes closed by the watermark after one pass over the table: those ending
+# at most ten minutes before the latest creation time seen.
+EVENT_TIME_COUNTS_WITH_WATERMARK_SQL = f"""
+with {PARSED_SQL},
+p as (select id, created_at::timestamp as created_at from posts where created_at is not null),
+m as (select date_trunc('minute', created_at) as minute_start, count(distinct id)::bigint as posts from p group by 1)
+select minute_start, minute_start + interval 1 minute as minute_end, posts from m
+where minute_start + interval 1 minute <= (select max(created_at) from p) - interval 10 minute"""
