@@ -133,15 +133,36 @@ def test_event_time_counts_close_only_finished_minutes(spark, sf001):
 
 
 def test_landing_delay_profile(spark, sf001):
+    import json
+
+    events = table(sf001, "status_events")
+    first: dict = {}
+    for received, payload in zip(events["received_at"], events["payload"]):
+        try:
+            j = json.loads(payload) if payload is not None else None
+        except ValueError:
+            continue
+        if not isinstance(j, dict) or not isinstance(j.get("id"), int) or not isinstance(j.get("user"), dict):
+            continue
+        created = pd.Timestamp(pd.to_datetime(j["created_at"][4:], format="%b %d %H:%M:%S +0000 %Y"), tz="UTC")
+        prev = first.get(j["id"])
+        if prev is None or received < prev[0]:
+            first[j["id"]] = (received, min(created, prev[1]) if prev else created)
+        elif created < prev[1]:
+            first[j["id"]] = (prev[0], created)
+    by_hour: dict = {}
+    for received, created in first.values():
+        by_hour.setdefault(created.floor("h").tz_localize(None), []).append((received - created).total_seconds())
     rows = status.landing_delay_profile(spark, sf001).collect()
-    assert sum(r.posts for r in rows) == status.dedupe_status_events(spark, sf001).count()
+    assert {pd.Timestamp(r.hour): r.posts for r in rows} == {h: len(v) for h, v in by_hour.items()}
     for r in rows:
-        assert r.p50_delay_s <= r.p90_delay_s <= r.p99_delay_s <= r.max_delay_s
-
-
-@pytest.fixture(scope="module")
-def fitted(spark, sf001):
-    return model.fit_on_training_split(spark, sf001)
+        delays = sorted(by_hour[pd.Timestamp(r.hour)])
+        n = len(delays)
+        assert r.max_delay_s == pytest.approx(delays[-1])
+        for q, got in ((0.5, r.p50_delay_s), (0.9, r.p90_delay_s), (0.99, r.p99_delay_s)):
+            k = max(math.ceil(q * n) - 1, 0)
+            lo, hi = delays[max(k - 1, 0)], delays[min(k + 1, n - 1)]
+            assert lo - 1e-6 <= got <= hi + 1e-6
 
 
 def test_classifier_fit_laws(spark, sf001):
