@@ -16,7 +16,7 @@ from postflow.operators import feed as feed_ops
 from postflow.operators import results as result_ops
 from postflow.operators.scoring import LinearTextModel
 from postflow.streaming import io
-from postflow.streaming.jobs import WindowQuotaWriter, score_lines
+from postflow.streaming.jobs import WindowQuotaWriter, first_rows, running_count, score_lines
 
 ARRIVALS = [57, 64, 68, 61, 66, 54, 69, 68, 50, 71, 57, 47, 45, 60, 58, 55, 68, 73, 65, 58, 71, 67, 86, 58, 61]
 WINDOW_ROWS = [57, 121, 132, 129, 127, 120, 123, 137, 118, 121, 128, 104, 92, 105, 118, 113, 123, 141, 138, 123, 129, 138, 153, 144, 119]
@@ -163,3 +163,31 @@ def test_quota_writer_keeps_windows_whole_across_micro_batches(spark, feed):
     assert [r.rows for r in ledger] == WINDOW_ROWS + [ARRIVALS[-1]]
     files = spark.read.option("header", "true").csv(f"{base}/out")
     assert files.count() == 2 * sum(ARRIVALS)
+
+
+def landed(feed, base: str, slices: int = 3) -> None:
+    for i in range(slices):
+        lo = T0 + dt.timedelta(seconds=80 * i)
+        part = feed.where((F.col("arrived_at") >= lo) & (F.col("arrived_at") < lo + dt.timedelta(seconds=80)))
+        part.coalesce(1).write.parquet(f"{base}/landing/slice={i}")
+
+
+def test_first_rows_passes_exactly_n(spark, feed):
+    base = scratch()
+    landed(feed, base)
+    stream = io.parquet_stream(spark, f"{base}/landing/*", feed.schema, max_files_per_trigger=1)
+    io.run_available(io.start(first_rows(stream, 100), f"{base}/checkpoint", path=f"{base}/out"), timeout_s=300)
+    assert io.read_sink(spark, f"{base}/out", feed.schema).count() == 100
+
+
+def test_running_count_reaches_the_total(spark, feed):
+    base = scratch()
+    landed(feed, base)
+    stream = io.parquet_stream(spark, f"{base}/landing/*", feed.schema, max_files_per_trigger=1)
+    query = io.start(running_count(stream), f"{base}/checkpoint", sink=io.UpsertLog(f"{base}/log"), mode="update")
+    io.run_available(query, timeout_s=300)
+    log = spark.read.parquet(f"{base}/log").orderBy("batch_id").collect()
+    totals = [r.rows for r in log]
+    assert totals == sorted(totals) and len(totals) == 3
+    expected = feed.where(F.col("arrived_at") < T0 + dt.timedelta(seconds=240)).count()
+    assert totals[-1] == expected
