@@ -122,6 +122,7 @@ def test_collector_decides_on_the_earliest_copy(spark):
         assert [r.status_id for r in out] == [22]
 
 
+# Made-up texts for the test, each chosen to break a naive CSV dialect.
 HOSTILE = [" outer spaces ", 'q"r,s', "", "line\nbreak", None, "trailing\\", "cr\rlf\r\n", "tab\there", "ünï 😂"]
 
 
