@@ -182,7 +182,7 @@ def score_posts(df: DataFrame, tokens: str, table: DataFrame) -> DataFrame:
     return score_with_model(df, tokens, model)
 
 
-def round_scores(df: DataFrame, digits: int = 12) -> DataFrame:
+def round_scores(df: DataFrame, digits: int = 9) -> DataFrame:
     """Round margin and probability columns for stable comparison and export."""
     cols = [
         F.round(F.col(c), digits).alias(c) if c.startswith(("margin_", "probability_")) else F.col(c) for c in df.columns

@@ -118,7 +118,7 @@ def chi_square_select(spark: SparkSession, folder: str, k: int = 2) -> DataFrame
         F.col("feature_index").alias("term_index"),
         "term",
         F.round("statistic", 8).alias("statistic"),
-        F.round("p_value", 10).alias("p_value"),
+        F.round("p_value", 9).alias("p_value"),
         "dof",
     )
 
@@ -148,7 +148,7 @@ scored as (
   from stat),
 p as (select *, case when dof = 0 then 1.0 when dof = 2 then 1.0 - (1.0 - exp(-statistic / 2)) end as p_value from scored)
 select (row_number() over (order by p_value, statistic desc, term_index))::int as rank, term_index, term,
-       round(statistic, 8) as statistic, round(p_value, 10) as p_value, dof::int as dof
+       round(statistic, 8) as statistic, round(p_value, 9) as p_value, dof::int as dof
 from p qualify rank <= 2"""
 
 

@@ -135,8 +135,8 @@ def score_stream_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
 SCORE_STREAM_TO_PARQUET_SQL = f"""
 {SCORED_FEED_SQL}
 select arrived_at, line as tweet_text, coalesce(regexp_extract_all(lower(line), '[a-z0-9_]+'), []) as words, tokens as filtered,
-       round(probability_0, 12) as probability_0, round(probability_2, 12) as probability_2,
-       round(probability_4, 12) as probability_4, prediction
+       round(probability_0, 9) as probability_0, round(probability_2, 9) as probability_2,
+       round(probability_4, 9) as probability_4, prediction
 from scored"""
 
 
@@ -176,7 +176,7 @@ select prediction, count(*)::bigint as rows from scored group by prediction"""
 def class_share_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per predicted class and their share, per 20 s window sliding by 10 s."""
     return feed_ops.class_share_per_window(scored_feed(spark, folder, stream=False)).select(
-        "window_start", "prediction", "rows", F.round("share", 12).alias("share")
+        "window_start", "prediction", "rows", F.round("share", 9).alias("share")
     )
 
 
@@ -185,7 +185,7 @@ CLASS_SHARE_PER_WINDOW_SQL = f"""
 win as (select {_epoch_bucket_sql('arrived_at', 10, 0)} as window_start, prediction from scored
       union all select {_epoch_bucket_sql('arrived_at', 10, -1)}, prediction from scored),
 c as (select window_start, prediction, count(*)::bigint as rows from win group by all)
-select window_start, prediction, rows, round(rows / sum(rows) over (partition by window_start), 12) as share from c"""
+select window_start, prediction, rows, round(rows / sum(rows) over (partition by window_start), 9) as share from c"""
 
 
 # --- stateful counts ---------------------------------------------------------------
