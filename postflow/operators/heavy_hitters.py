@@ -1,0 +1,45 @@
+"""Approximate frequent items with mergeable Misra-Gries summaries.
+
+Each task keeps at most ``capacity`` counters: a batch's exact counts are
+added to the task's counters and, when more than ``capacity`` remain, the
+(capacity+1)-th largest value is subtracted from all and non-positive ones
+are dropped. The per-task summaries are then summed per item across tasks.
+A summed counter undercounts its item by at most W / (capacity + 1), W being
+the number of items seen (Agarwal et al., "Mergeable Summaries", 2012), and
+the shuffle carries at most ``capacity`` rows per task instead of every
+distinct item of every task.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summaries(capacity: int, col: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[col].value_counts(dropna=False)
+            counters = counters.add(counts, fill_value=0)
+            if len(counters) > capacity:
+                cut = counters.nlargest(capacity + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        out = counters.astype("int64").rename_axis(col).reset_index(name="n")
+        yield out
+
+    return run
+
+
+def frequent_items(items: DataFrame, col: str, capacity: int = 1999) -> DataFrame:
+    """Per item: ``estimate``, a lower bound of its count within W / (capacity + 1)."""
+    partial = items.select(col).mapInPandas(_summaries(capacity, col), f"{col} string, n long")
+    return partial.groupBy(col).agg(F.sum("n").alias("estimate"))
+
+
+def top_frequent(items: DataFrame, col: str, k: int, capacity: int = 1999) -> DataFrame:
+    """The k items with the largest estimates (ties by item)."""
+    return frequent_items(items, col, capacity).orderBy(F.col("estimate").desc(), F.col(col).asc()).limit(k)

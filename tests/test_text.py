@@ -164,3 +164,20 @@ def test_bigrams_match_python(spark, rows):
     df = spark.createDataFrame([(r,) for r in rows], "w array<string>")
     got = [r[0] for r in df.select(T.ngrams("w", 2)).collect()]
     assert got == [[f"{a} {b}" for a, b in zip(r, r[1:])] for r in rows]
+
+
+def test_frequent_items_bound(spark):
+    import random
+
+    from postflow.operators.heavy_hitters import frequent_items
+
+    rng = random.Random(7)
+    # Zipf-like made-up stream: a few heavy items and a long tail.
+    items = [f"w{int(rng.paretovariate(1.1))}" for _ in range(20000)] + [f"tail{i}" for i in range(3000)]
+    df = spark.createDataFrame([(x,) for x in items], "word string").repartition(6)
+    capacity = 50
+    est = {r.word: r.estimate for r in frequent_items(df, "word", capacity).collect()}
+    exact = Counter(items)
+    bound = len(items) / (capacity + 1)
+    for word, n in exact.items():
+        assert 0 <= n - est.get(word, 0) <= bound
