@@ -124,3 +124,17 @@ def test_chi_square_demo_table(spark):
     assert [r.dof for r in top] == [2, 2]
     assert top[0].statistic == pytest.approx(3.0)
     assert top[0].p_value == pytest.approx(0.2231, abs=1e-4)
+
+
+def test_frequency_cut_keeps_ties(spark):
+    rows = [("a", 1, 9), ("b", 1, 7), ("c", 1, 7), ("d", 1, 7), ("e", 1, 2)]
+    stats = spark.createDataFrame(rows, "term string, doc_freq long, term_freq long")
+    assert V.frequency_cut(stats, 2) == 7
+    assert V.frequency_cut(stats, 5) == 2
+    assert V.frequency_cut(stats, 6) is None
+
+
+def test_vocabulary_cut_at_a_tie_ranks_by_term(spark):
+    rows = [(i, ["x"] * 3 + ["b", "a", "c"]) for i in range(5)]
+    docs = spark.createDataFrame(rows, "id long, words array<string>")
+    assert V.vocabulary_terms(V.fit_vocabulary(docs, "words", size=2, min_df=1)) == ["x", "a"]
