@@ -130,7 +130,8 @@ def test_frequency_cut_keeps_ties(spark):
     rows = [("a", 1, 9), ("b", 1, 7), ("c", 1, 7), ("d", 1, 7), ("e", 1, 2)]
     stats = spark.createDataFrame(rows, "term string, doc_freq long, term_freq long")
     assert V.frequency_cut(stats, 2) == 7
-    assert V.frequency_cut(stats, 5) == 2
+    assert V.frequency_cut(stats, 4) == 7
+    assert V.frequency_cut(stats, 5) is None
     assert V.frequency_cut(stats, 6) is None
 
 
