@@ -190,6 +190,11 @@ def earliest_clean_copy(post_rows: DataFrame, tracked: DataFrame, langs: Sequenc
         passes = base & (F.size(F.array_intersect(unicode_word_tokens(text), kw)) > 0)
         flagged = compute_once(post_rows, "_passes", F.coalesce(passes, F.lit(False)))
     else:
+        if post_rows.isStreaming:
+            raise ValueError(
+                f"a stream can match at most {LITERAL_KEYWORDS} tracked keywords; "
+                "run the collector in batch for larger keyword lists"
+            )
         # Large keyword lists: match each row's distinct tokens with a join.
         keyed = post_rows.withColumn("_row", F.monotonically_increasing_id())
         hits = (
