@@ -153,3 +153,10 @@ def class_share_per_window(scored: DataFrame, ts: str = "arrived_at", size: str
     counts = scored.groupBy(w.start.alias("window_start"), "prediction").agg(F.count("*").alias("rows"))
     total = F.sum("rows").over(Window.partitionBy("window_start"))
     return counts.withColumn("share", F.col("rows") / total)
+
+
+def label_share_per_hour(scored: DataFrame, ts: str = "arrived_at") -> DataFrame:
+    """Per hour of arrival: rows per predicted label and their share of the hour."""
+    hour = F.window(F.col(ts), "1 hour").start
+    counts = scored.groupBy(hour.alias("hour"), "prediction").agg(F.count("*").alias("rows"))
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("hour")))

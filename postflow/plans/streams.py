@@ -188,6 +188,19 @@ c as (select window_start, prediction, count(*)::bigint as rows from win group b
 select window_start, prediction, rows, round(rows / sum(rows) over (partition by window_start), 9) as share from c"""
 
 
+def label_drift_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each predicted label per hour of the labelled feed, to spot
+    drift between the model and the live posts."""
+    shares = feed_ops.label_share_per_hour(scored_feed(spark, folder, stream=False))
+    return shares.select("hour", "prediction", "rows", F.round("share", 9).alias("share"))
+
+
+LABEL_DRIFT_PER_HOUR_SQL = f"""
+{SCORED_FEED_SQL},
+c as (select {_epoch_bucket_sql('arrived_at', 3600)} as hour, prediction, count(*)::bigint as rows from scored group by all)
+select hour, prediction, rows, round(rows / sum(rows) over (partition by hour), 9) as share from c"""
+
+
 # --- stateful counts ---------------------------------------------------------------
 
 
