@@ -113,9 +113,14 @@ def posts_per_user(post_rows: DataFrame) -> DataFrame:
 
 
 def language_mix(post_rows: DataFrame) -> DataFrame:
-    """Distinct posts per language tag and their share of all distinct posts."""
-    total = post_rows.agg(F.count_distinct("id").alias("n")).first()["n"]
-    per_lang = post_rows.select("lang", "id").distinct().groupBy("lang").agg(F.count("*").alias("posts"))
+    """Distinct posts per language tag and their share of all distinct posts.
+
+    The distinct (lang, id) pairs are checkpointed once, so the records are
+    parsed a single time for both the total and the per-language counts.
+    """
+    pairs = post_rows.select("lang", "id").distinct().checkpoint(eager=True)
+    total = pairs.agg(F.count_distinct("id").alias("n")).first()["n"]
+    per_lang = pairs.groupBy("lang").agg(F.count("*").alias("posts"))
     share = F.col("posts") / F.lit(total) if total else F.lit(None).cast("double")
     return per_lang.withColumn("share", share).orderBy(F.col("posts").desc(), F.col("lang").asc_nulls_first())
 
