@@ -158,7 +158,8 @@ def test_quota_writer_keeps_windows_whole_across_micro_batches(spark, feed):
     writer = WindowQuotaWriter(f"{base}/out", f"{base}/state", quota=10**9, lateness_s=0)
     query = io.start(windowed, f"{base}/checkpoint", sink=writer)
     writer.stop.wait_or_finish(query, timeout_s=600)
-    writer.finish(spark)
+    # A fresh writer (as after a restart) flushes the windows left open.
+    WindowQuotaWriter(f"{base}/out", f"{base}/state", quota=10**9, lateness_s=0).finish(spark)
     ledger = spark.read.parquet(f"{base}/state/ledger").orderBy("window_start").collect()
     assert [r.rows for r in ledger] == WINDOW_ROWS + [ARRIVALS[-1]]
     files = spark.read.option("header", "true").csv(f"{base}/out")
