@@ -1,7 +1,8 @@
 """Run one job over a folder of tables.
 
-    spark-submit -m postflow JOB FOLDER [--checkpoint-dir DIR] [--out PATH] [--show N]
+    python -m postflow JOB FOLDER [--checkpoint-dir DIR] [--out PATH] [--show N]
     python -m postflow --list
+    spark-submit --py-files postflow.zip postflow/__main__.py JOB FOLDER ...
 
 Jobs are the functions of ``postflow.plans`` that take ``(spark, folder)``.
 With ``--out`` the result is written as Parquet; otherwise the first rows are
