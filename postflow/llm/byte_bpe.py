@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.llm.common import text_bytes, text_chunks
-from postflow.llm.pieces import PieceIds
+from postflow.llm.pieces import piece_ids
 
 #: Splits a text before any merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -82,7 +82,7 @@ def encode_documents(docs: DataFrame, ranks: str, offsets: bool = False) -> Data
     widths = np.array([len(t) for t in tokens])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceIds(tokenizer, "<u4")
+        pieces = piece_ids(tokenizer, "<u4")
         for chunk in text_chunks(batches):
             texts = text_bytes(chunk)
             ids = list(pieces.encode([PIECES.findall(t.decode()) for t in texts]))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 class PieceIds(dict):
     """Piece to the bytes of its ids; remembers a bounded number of pieces."""
 
-    def __init__(self, tokenizer: str, dtype: str, limit: int = 1_000_000):
+    def __init__(self, tokenizer: str, dtype: str, limit: int = 1_200_000):
         """tokenizer: its JSON text, as the driver read it; dtype: that of the ids."""
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
@@ -34,10 +35,18 @@ class PieceIds(dict):
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
             found = self.tokenizer.encode_batch_fast([p.decode() if isinstance(p, bytes) else p for p in some], add_special_tokens=False)
-            self.update((p, np.array(e.ids, self.dtype).tobytes()) for p, e in zip(some, found, strict=True))
+            ends = np.cumsum([len(e) for e in found]) * np.dtype(self.dtype).itemsize
+            ids = np.fromiter(chain.from_iterable(e.ids for e in found), self.dtype).tobytes()
+            self.update(zip(some, (ids[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
         return (b"".join(map(self.__getitem__, text)) for text in texts)
 
 
+@lru_cache(maxsize=1)
+def piece_ids(tokenizer: str, dtype: str) -> PieceIds:
+    """The worker's own PieceIds, which later tasks use again."""
+    return PieceIds(tokenizer, dtype)
+
+
 def id_type(size: int) -> str:
     """The smallest little-endian type that holds ids below ``size``."""
     return "<u2" if size <= 1 << 16 else "<u4"

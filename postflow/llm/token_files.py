@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from postflow.llm.common import running_starts, staged, starts_of, text_bytes, text_chunks
-from postflow.llm.pieces import PieceIds, id_type
+from postflow.llm.pieces import id_type, piece_ids
 from postflow.runtime import run_folder
 
 #: Tokens in a block, unless one document has more.
@@ -71,9 +71,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int) -> str:
     end = np.array([end_id], kind).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceIds(text, kind)
+        pieces = piece_ids(text, kind)
         for chunk in text_chunks(batches):
-            ids = pieces.encode([t.split() for t in text_bytes(chunk)])
+            #: The tokenizer lowers all letters; doing it first for ASCII leaves fewer pieces.
+            ids = pieces.encode([(t.lower() if t.isascii() else t).split() for t in text_bytes(chunk)])
             yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array([i + end for i in ids], pa.binary())], names=["doc_id", "ids"])
 
     encoded = staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary"), "token_files")
