@@ -2,14 +2,15 @@
 
 Lines are normalised to their words in lower case without punctuation. Equal
 lines collapse first. SimHashes of the rest that differ in at most three of 64
-bits agree in two of five blocks (the pigeonhole principle), so lines meet in
-buckets named by two blocks; the edit similarity of the normalised lines then
+bits agree in three of six blocks (the pigeonhole principle), so lines meet in
+buckets named by three blocks; the edit similarity of the normalised lines then
 decides. Of each connected group one occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -24,9 +25,13 @@ from postflow.llm.linking import components, similar_links
 MOST_BITS = 3
 #: Least edit similarity: 1 - distance / length of the longer line.
 LEAST_SIMILARITY = 0.9
-#: Shorter lines link only if they are equal: one word changes too much of them.
+#: SimHashes cover words of so many letters; the short ones that every text
+#: repeats would make unrelated lines alike.
+LONG_WORD = 4
+#: Lines with fewer such words link only if they are equal: one word changes too much of them.
 FUZZY_WORDS = 8
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
+#: First bit and width of each block.
+BLOCKS = [(0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10)]
 
 
 def normal_word(word: bytes) -> str:
@@ -35,25 +40,52 @@ def normal_word(word: bytes) -> str:
 
 
 class LineWords(WordHashes):
-    """Hash of the normalised word; 0 if nothing is left of it."""
+    """Hash of the normalised word, odd if it is long; 0 if nothing is left of it."""
 
     def value(self, word: bytes) -> int:
-        word = normal_word(word).encode()
-        return super().value(word) or 1 if word else 0
+        plain = normal_word(word)
+        return (super().value(plain.encode()) | 1) - (len(plain) < LONG_WORD) or 2 if plain else 0
 
 
-def simhashes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """64-bit SimHash over the words of each line; every line has a word."""
-    bits = np.unpackbits(mix(hashes).view(np.uint8).reshape(-1, 8), axis=1)
-    ones = np.add.reduceat(bits, starts_of(counts), axis=0, dtype=np.int32)
-    return np.packbits(2 * ones > counts[:, None], axis=1).view(np.uint64).ravel()
+@lru_cache(maxsize=1)
+def line_words() -> LineWords:
+    """The worker's own, which later tasks use again."""
+    return LineWords()
+
+
+def _majorities(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each line, the bits that more than half of its hashes have.
+
+    Each 64-bit sum holds four counters of 16 bits; longer lines add up in 64
+    columns instead.
+    """
+    starts = starts_of(counts)
+    if counts.max() < 1 << 16:
+        lanes = np.uint64(0x0001000100010001)
+        ones = np.stack([np.add.reduceat((hashes >> np.uint64(k)) & lanes, starts).view(np.uint16).reshape(-1, 4) for k in range(16)], axis=2).reshape(len(counts), 64)
+    else:
+        ones = np.stack([np.add.reduceat((hashes >> np.uint64(k)) & np.uint64(1), starts) for k in range(64)], axis=1)
+    return np.packbits(2 * ones.astype(np.int64) > counts[:, None], axis=1).view(np.uint64).ravel()
+
+
+def simhashes(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit SimHash over the long words of each line, and their number; 0 for
+    lines with too few of them."""
+    long = (hashes & np.uint64(1)).astype(bool)
+    line = np.repeat(np.arange(len(counts)), counts)
+    many = np.bincount(line[long], minlength=len(counts))
+    fuzzy = many >= FUZZY_WORDS
+    out = np.zeros(len(counts), np.uint64)
+    if fuzzy.any():
+        out[fuzzy] = _majorities(mix(hashes[long & fuzzy[line]]), many[fuzzy])
+    return out, many
 
 
 def buckets(simhash: np.ndarray) -> np.ndarray:
     """One row of bucket names for each SimHash."""
     part = [(simhash >> np.uint64(at)) & np.uint64((1 << n) - 1) for at, n in BLOCKS]
-    pairs = list(combinations(range(len(BLOCKS)), 2))
-    return np.stack([(part[a] | part[b] << np.uint64(13) | np.uint64(k) << np.uint64(26)).astype(np.int64) for k, (a, b) in enumerate(pairs)], axis=1)
+    threes = combinations(range(len(BLOCKS)), len(BLOCKS) - MOST_BITS)
+    return np.stack([(part[a] | part[b] << np.uint64(11) | part[c] << np.uint64(22) | np.uint64(k) << np.uint64(33)).astype(np.int64) for k, (a, b, c) in enumerate(threes)], axis=1)
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -129,14 +161,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     job = "line_dedup"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = LineWords()
+        words = line_words()
         for chunk in text_chunks(batches):
             lines, hashes, counts = _line_hashes(chunk, words)
             if lines:
+                simhash, many = simhashes(hashes, counts)
                 rows = pa.array([row for row, _, _ in lines])
                 yield pa.RecordBatch.from_arrays(
                     [chunk.column("row").take(rows), chunk.column("doc_id").take(rows), pa.array([at for _, at, _ in lines], pa.int32()), pa.array(_keys(hashes, counts)),
-                     pa.array(np.where(counts >= FUZZY_WORDS, simhashes(hashes, counts).astype(np.int64), 0), mask=counts < FUZZY_WORDS)],
+                     pa.array(simhash.astype(np.int64), mask=many < FUZZY_WORDS)],
                     names=["row", "doc_id", "line", "key", "simhash"],
                 )
 
@@ -153,11 +186,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     def payloads(ids: DataFrame) -> DataFrame:
         def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words = LineWords()
+            words = line_words()
             for chunk in text_chunks(batches):
                 found, hashes, counts = _line_hashes(chunk, words)
                 if found:
-                    heads = simhashes(hashes, counts)
+                    heads, _ = simhashes(hashes, counts)
                     text = [" ".join(filter(None, map(normal_word, line.split()))).encode() for _, _, line in found]
                     yield pa.RecordBatch.from_arrays([pa.array(_keys(hashes, counts)), pa.array([h.tobytes() + t for h, t in zip(heads, text, strict=True)], pa.binary())], names=["id", "payload"])
 
@@ -166,7 +199,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         texts = _with_row(docs).join(small_side(staged(wanted, job)), "row", "left_semi")
         return texts.select("text").mapInArrow(show, "id long, payload binary").join(small_side(ids), "id", "left_semi").dropDuplicates(["id"])
 
-    groups = components(similar_links(members, payloads, similar_lines, job), job)
+    marks = unique.where("simhash is not null").select(F.col("key").alias("id"), F.col("simhash").alias("mark"))
+    links = similar_links(members, payloads, similar_lines, job, marks, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= MOST_BITS)
+    groups = components(links, job)
     heads = unique.join(groups.withColumnRenamed("id", "key"), "key").select("key", "first", "group")
     heads = heads.join(heads.groupBy("group").agg(F.min("first").alias("head")), "group").select("key", "head")
     #: A line that occurs once and links with none isn't a repeat.

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.llm.common import small_side, staged
@@ -65,15 +65,33 @@ def components(links: DataFrame, job: str) -> DataFrame:
     return edges.select(F.col("u").alias("id"), F.col("v").alias("group")).unionByName(roots)
 
 
-def similar_links(members: DataFrame, payloads: Callable[[DataFrame], DataFrame], compare: Compare, job: str) -> DataFrame:
+def _unlike_pairs(shared: DataFrame, marks: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
+    """Buckets of two members whose marks rule a link out."""
+    pairs = shared.groupBy("bucket").agg(F.min("id").alias("id"), F.max("id").alias("other"), F.count("*").alias("n")).where("n = 2")
+    pairs = pairs.join(marks, "id").join(marks.select(F.col("id").alias("other"), F.col("mark").alias("other_mark")), "other")
+    return pairs.where(~may_link(F.col("mark"), F.col("other_mark"))).select("bucket")
+
+
+def similar_links(
+    members: DataFrame,
+    payloads: Callable[[DataFrame], DataFrame],
+    compare: Compare,
+    job: str,
+    marks: DataFrame | None = None,
+    may_link: Callable[[Column, Column], Column] | None = None,
+) -> DataFrame:
     """Links (a, b) whose connected components are those of all similar pairs.
 
     ``members`` has distinct rows (bucket long, id long). ``payloads`` gets the
     ids that share a bucket and returns (id long, payload binary) for them.
+    ``marks`` (id, mark) and ``may_link`` sort out chance pairs before their
+    payloads are fetched.
     """
     met = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
     met = staged(met.where("hub < last").select("bucket", "hub"), job)
     shared = staged(members.join(small_side(met), "bucket"), job)
+    if marks is not None and may_link is not None:
+        shared = staged(shared.join(_unlike_pairs(shared, marks, may_link), "bucket", "left_anti"), job)
     data = staged(payloads(staged(shared.select("id").distinct(), job)), job)
 
     stars = shared.where("id != hub").select("hub", "id").distinct()
