@@ -47,14 +47,6 @@ def with_split(corpus: DataFrame, key: str = "post_id", seed: int = 1234, train_
     return corpus.withColumn("split", split_of(F.col(key), seed, train_percent))
 
 
-def train_rows(corpus: DataFrame, key: str = "post_id") -> DataFrame:
-    return with_split(corpus, key).where(F.col("split") == "train").drop("split")
-
-
-def test_rows(corpus: DataFrame, key: str = "post_id") -> DataFrame:
-    return with_split(corpus, key).where(F.col("split") == "test").drop("split")
-
-
 def split_sizes(corpus: DataFrame, key: str = "post_id") -> DataFrame:
     """Rows of the whole corpus and of each split, in one pass."""
     counts = with_split(corpus, key).agg(

@@ -134,10 +134,11 @@ def distinct_lines_per_hour(lines: DataFrame, text: str = "line", ts: str = "arr
 
     Each hour is summarised by a Datasketches HLL sketch (relative error about
     1.04 / sqrt(2^lg_k)); the overall estimate is the union of the hourly
-    sketches, so the lines are read once.
+    sketches, so the lines are read once. Texts are hashed first, because the
+    sketch leaves out empty strings.
     """
     hourly = lines.groupBy(F.window(F.col(ts), "1 hour").start.alias("hour")).agg(
-        F.count("*").alias("lines"), F.hll_sketch_agg(F.col(text), lg_k).alias("sketch")
+        F.count("*").alias("lines"), F.hll_sketch_agg(F.when(F.col(text).isNotNull(), F.xxhash64(text)), lg_k).alias("sketch")
     )
     per_hour = hourly.select("hour", "lines", F.hll_sketch_estimate("sketch").alias("distinct_estimate"))
     overall = hourly.agg(

@@ -61,11 +61,6 @@ def classify(events: DataFrame) -> DataFrame:
     return parsed.select("status_id", "received_at", "payload", "reason", *post_columns(parsed), kind.alias("kind"))
 
 
-def write_classified(events: DataFrame, path: str) -> None:
-    """Write posts and quarantined records in one pass, partitioned by ``kind``."""
-    classify(events).write.partitionBy("kind").parquet(path)
-
-
 def posts(events: DataFrame) -> DataFrame:
     """Records that are posts, with their typed fields (``id`` is the JSON id)."""
     parsed = parse_records(events)
@@ -171,13 +166,6 @@ def match_keywords(df: DataFrame, text: str, tracked: DataFrame, literal_limit:
     return keyed.join(hits, "_row").drop("_row")
 
 
-def earliest_copy(post_rows: DataFrame) -> DataFrame:
-    """One row per post id, taken from its earliest received copy."""
-    cols = [c for c in post_rows.columns if c not in ("id", "received_at")]
-    first = post_rows.groupBy("id").agg(F.min(F.struct("received_at", *cols)).alias("_first"))
-    return first.select("id", "_first.*")
-
-
 def earliest_clean_copy(post_rows: DataFrame, tracked: DataFrame, langs: Sequence[str] = ("en",)) -> DataFrame:
     """Per post id, its earliest received copy: ``first`` holds received_at,
     whether that copy passes the collector's filters (text present, language,

@@ -53,7 +53,8 @@ def read_headerless(spark: SparkSession, path: str, schema: StructType | str | N
     Without ``schema`` the types are inferred, which costs an extra pass over
     the files; pass a schema for large inputs.
     """
-    reader = spark.read.options(**LOSSLESS_READ).option("header", "false")
+    #: Otherwise a carriage return in the first text would be taken for the line separator.
+    reader = spark.read.options(**LOSSLESS_READ).option("header", "false").option("lineSep", "\n")
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:

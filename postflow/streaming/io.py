@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from postflow.runtime import table_path
 from postflow.sources.csv import LOSSLESS_WRITE
 
 
@@ -42,8 +43,16 @@ def parquet_stream(
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the table ``<folder>/<name>.parquet`` as its files land."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
+    """Stream the table ``<folder>/<name>.parquet`` as its files land.
+
+    A table is a directory of part files, as Spark writes it, or one file. Spark
+    streams directories only, so a single file is picked by name from its folder.
+    """
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        return parquet_stream(spark, path, schema, None, max_files_per_trigger)
     return parquet_stream(spark, folder, schema, f"{name}.parquet", max_files_per_trigger)
 
 
@@ -59,16 +68,6 @@ def line_stream(spark: SparkSession, path: str | None = None, fmt: str = "text",
     return df.withColumnRenamed("value", "tweet_text")
 
 
-def to_table(df: DataFrame, name: str, path: str, checkpoint: str) -> StreamingQuery:
-    """Keep a running stream queryable in SQL as the table ``name`` stored at ``path``."""
-    return (
-        df.writeStream.option("checkpointLocation", checkpoint)
-        .option("path", path)
-        .trigger(availableNow=True)
-        .toTable(name)
-    )
-
-
 def run_available(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish and surface its failure."""
     query.awaitTermination(timeout_s)
