@@ -75,12 +75,14 @@ def lines_per_interval(lines: DataFrame, ts: str = "arrived_at", size: str = "10
 def running_total(per_interval: DataFrame) -> DataFrame:
     """Adds the running total of ``lines`` over intervals in time order.
 
-    The running sum needs one ordered pass over the intervals; their number
-    is bounded by the covered time span (about 121,000 per fortnight at 10 s),
-    not by the number of lines.
+    Each day's intervals are summed on their own, on top of the total of the days
+    before it, so only one row per day passes through a single task.
     """
-    order = Window.orderBy("interval_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_interval.select("interval_start", "lines", F.sum("lines").over(order).alias("running_total"))
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("day").orderBy("interval_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dated = per_interval.withColumn("day", F.floor(F.unix_seconds("interval_start") / 86_400))
+    days = dated.groupBy("day").agg(F.sum("lines").alias("n")).select("day", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
+    return dated.withColumn("sum", F.sum("lines").over(within)).join(days, "day").select("interval_start", "lines", (F.col("base") + F.col("sum")).alias("running_total"))
 
 
 def text_counts(lines: DataFrame, text: str = "line") -> DataFrame:
@@ -110,9 +112,8 @@ def word_counts_per_batch(lines: DataFrame, text: str = "line", ts: str = "arriv
 
 def finish_word_counts_per_batch(counts: DataFrame) -> DataFrame:
     """Turns ``word_counts_per_batch`` output into batch_start, word, occurrences, lines."""
-    lines = counts.where(F.col("word").isNull()).select("batch_start", F.col("n").alias("lines"))
-    words_ = counts.where(F.col("word").isNotNull()).select("batch_start", "word", F.col("n").alias("occurrences"))
-    return words_.join(lines, "batch_start")
+    lines = F.max(F.when(F.col("word").isNull(), F.col("n"))).over(Window.partitionBy("batch_start"))
+    return counts.withColumn("lines", lines).where(F.col("word").isNotNull()).select("batch_start", "word", F.col("n").alias("occurrences"), "lines")
 
 
 def top_hashtags_per_batch(lines: DataFrame, k: int = 20, text: str = "line", ts: str = "arrived_at", size: str = "10 seconds") -> DataFrame:

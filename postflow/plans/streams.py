@@ -2,8 +2,10 @@
 
 Each job reads its table as a file stream, runs until the available input
 is processed (``availableNow``), with its checkpoint and its output in
-separate folders of a fresh run folder under ``spark.checkpoint.dir``, and
-returns the sink's contents as a batch DataFrame.
+separate folders, and returns the sink's contents as a batch DataFrame. They lie
+in ``job_folder``, if given: a later run with the same folder goes on where the
+last one ended. Otherwise each run has a fresh folder under
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -25,15 +27,16 @@ from postflow.runtime import run_folder, use_rocksdb_state
 from postflow.sources import tables
 from postflow.sources.csv import LOSSLESS_READ
 from postflow.streaming import io
-from postflow.streaming.jobs import WindowQuotaWriter, score_lines
+from postflow.streaming.jobs import WindowQuotaWriter, first_rows, score_lines
 
-FEED_LATENESS = "1 minute"
+#: Files in one micro-batch, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
 
 # --- helpers -------------------------------------------------------------------
 
 
-def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return io.table_stream(spark, folder, tables.FEED_LINES)
+def feed_stream(spark: SparkSession, folder: str, files: int | None = FILES_PER_BATCH) -> DataFrame:
+    return io.table_stream(spark, folder, tables.FEED_LINES, files)
 
 
 def feed_model(spark: SparkSession, folder: str) -> LinearTextModel:
@@ -70,14 +73,17 @@ scored as (
 # --- labelled output ---------------------------------------------------------------------
 
 
-def label_stream_windowed_quota(spark: SparkSession, folder: str, quota: int = 300) -> DataFrame:
+def label_stream_windowed_quota(spark: SparkSession, folder: str, quota: int = 300, job_folder: str | None = None) -> DataFrame:
     """Label the feed over 20 s windows sliding by 10 s, one CSV file per
-    window, in window order, until ``quota`` rows are written; then stop."""
-    base = run_folder(spark, "label_stream_windowed_quota")
-    windowed = feed_ops.sliding_windows(scored_feed(spark, folder)).select(
-        "window_start", "window_end", "arrived_at", F.col("line").alias("tweet_text"), "prediction"
-    )
-    writer = WindowQuotaWriter(f"{base}/out", f"{base}/state", quota)
+    window, in window order, until ``quota`` rows are written; then stop.
+
+    The first windows can lie in any file, so all files present are one
+    micro-batch; only the lines of the windows written are labelled.
+    """
+    base = job_folder or run_folder(spark, "label_stream_windowed_quota")
+    model = feed_model(spark, folder)
+    windowed = feed_ops.sliding_windows(feed_stream(spark, folder, None)).withColumnRenamed("line", "tweet_text")
+    writer = WindowQuotaWriter(f"{base}/out", f"{base}/state", quota, label=lambda rows: score_lines(rows, model, "tweet_text"))
     query = io.start(windowed, f"{base}/checkpoint", sink=writer, name=f"quota_{uuid.uuid4().hex[:8]}")
     writer.stop.wait_or_finish(query)
     writer.finish(spark)
@@ -96,9 +102,9 @@ select win.window_start, win.window_start + interval 20 second as window_end, li
 from win join k using (window_start) where k.before < 300"""
 
 
-def stream_label_to_csv(spark: SparkSession, folder: str) -> DataFrame:
+def stream_label_to_csv(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Label every windowed feed line, one CSV file per non-empty window."""
-    base = run_folder(spark, "stream_label_to_csv")
+    base = job_folder or run_folder(spark, "stream_label_to_csv")
     windowed = feed_ops.sliding_windows(scored_feed(spark, folder)).select(
         "window_start", "window_end", "arrived_at", F.col("line").alias("tweet_text"), "prediction"
     )
@@ -115,9 +121,9 @@ select {_epoch_bucket_sql('arrived_at', 10, 0)} as window_start, line as tweet_t
 union all select {_epoch_bucket_sql('arrived_at', 10, -1)}, line, prediction from scored"""
 
 
-def score_stream_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
+def score_stream_to_parquet(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Score every arriving feed line and append whole scored rows to Parquet."""
-    base = run_folder(spark, "score_stream_to_parquet")
+    base = job_folder or run_folder(spark, "score_stream_to_parquet")
     scored = round_scores(scored_feed(spark, folder)).select(
         "arrived_at",
         F.col("line").alias("tweet_text"),
@@ -140,9 +146,9 @@ select arrived_at, line as tweet_text, coalesce(regexp_extract_all(lower(line),
 from scored"""
 
 
-def stream_predictions_as_text(spark: SparkSession, folder: str) -> DataFrame:
+def stream_predictions_as_text(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Append the predicted label of each scored line to a text sink."""
-    base = run_folder(spark, "stream_predictions_as_text")
+    base = job_folder or run_folder(spark, "stream_predictions_as_text")
     values = scored_feed(spark, folder).select(F.col("prediction").cast("string").alias("value"))
     io.run_available(io.start(values, f"{base}/checkpoint", path=f"{base}/out", fmt="text"))
     return io.read_sink(spark, f"{base}/out", values.schema, fmt="text")
@@ -204,17 +210,17 @@ select hour, prediction, rows, round(rows / sum(rows) over (partition by hour),
 # --- stateful counts ---------------------------------------------------------------
 
 
-def _upsert_aggregate(spark: SparkSession, job: str, aggregated: DataFrame, keys: list[str]) -> DataFrame:
-    use_rocksdb_state(spark)
-    base = run_folder(spark, job)
-    io.run_available(io.start(aggregated, f"{base}/checkpoint", sink=io.UpsertLog(f"{base}/log"), mode="update"))
-    return io.UpsertLog.latest(spark, f"{base}/log", keys, aggregated.schema)
+def _counted(spark: SparkSession, folder: str, job: str, count, value: str, job_folder: str | None) -> DataFrame:
+    """``count`` of the streamed feed: each micro-batch on its own, summed per key."""
+    base = job_folder or run_folder(spark, job)
+    lines = feed_stream(spark, folder)
+    io.run_available(io.start(lines, f"{base}/checkpoint", sink=io.CountLog(f"{base}/log", count)))
+    return io.CountLog.total(spark, f"{base}/log", count(lines).schema, value)
 
 
-def rows_per_window(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed lines per 20 s window sliding by 10 s, as a stateful stream."""
-    lines = feed_stream(spark, folder).withWatermark("arrived_at", FEED_LATENESS)
-    return _upsert_aggregate(spark, "rows_per_window", feed_ops.rows_per_window(lines), ["window_start", "window_end"])
+def rows_per_window(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
+    """Feed lines per 20 s window sliding by 10 s, as a stream."""
+    return _counted(spark, folder, "rows_per_window", feed_ops.rows_per_window, "rows", job_folder)
 
 
 ROWS_PER_WINDOW_SQL = f"""
@@ -224,10 +230,9 @@ from (select {_epoch_bucket_sql('arrived_at', 10, 0)} as window_start from feed_
 group by window_start"""
 
 
-def posts_per_interval(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed lines per 10 s interval, as a stream with event-time-bounded state."""
-    lines = feed_stream(spark, folder).withWatermark("arrived_at", FEED_LATENESS)
-    return _upsert_aggregate(spark, "posts_per_interval", feed_ops.lines_per_interval(lines), ["interval_start", "interval_end"])
+def posts_per_interval(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
+    """Feed lines per 10 s interval, as a stream; late lines count too."""
+    return _counted(spark, folder, "posts_per_interval", feed_ops.lines_per_interval, "lines", job_folder)
 
 
 POSTS_PER_INTERVAL_SQL = f"""
@@ -236,31 +241,22 @@ select {_epoch_bucket_sql('arrived_at', 10)} as interval_start,
 from feed_lines group by 1, 2"""
 
 
-def running_total(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines per 10 s interval of the streamed feed and the running total so far.
-
-    The interval counts are kept by the stream (update mode, watermarked
-    state); the running sum is then taken over the interval table, whose size
-    is bounded by the covered time span.
-    """
-    lines = feed_stream(spark, folder).withWatermark("arrived_at", FEED_LATENESS)
-    per_interval = _upsert_aggregate(spark, "running_total", feed_ops.lines_per_interval(lines), ["interval_start", "interval_end"])
-    return feed_ops.running_total(per_interval)
+def running_total(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
+    """Lines per 10 s interval of the streamed feed and the running total so far."""
+    return feed_ops.running_total(_counted(spark, folder, "running_total", feed_ops.lines_per_interval, "lines", job_folder))
 
 
-def repeat_text_counts(spark: SparkSession, folder: str) -> DataFrame:
+def repeat_text_counts(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Cumulative count per exact line text over the streamed feed."""
-    return _upsert_aggregate(spark, "repeat_text_counts", feed_ops.text_counts(feed_stream(spark, folder)), ["line"])
+    return _counted(spark, folder, "repeat_text_counts", feed_ops.text_counts, "occurrences", job_folder)
 
 
 REPEAT_TEXT_COUNTS_SQL = "select line, count(*)::bigint as occurrences from feed_lines group by line"
 
 
-def stream_batch_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_batch_word_counts(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Per 10 s arrival batch: each word's occurrences and the batch's lines."""
-    lines = feed_stream(spark, folder).withWatermark("arrived_at", FEED_LATENESS)
-    counts = _upsert_aggregate(spark, "stream_batch_word_counts", feed_ops.word_counts_per_batch(lines), ["batch_start", "word"])
-    return feed_ops.finish_word_counts_per_batch(counts).select("batch_start", "word", "occurrences", "lines")
+    return feed_ops.finish_word_counts_per_batch(_counted(spark, folder, "stream_batch_word_counts", feed_ops.word_counts_per_batch, "n", job_folder))
 
 
 STREAM_BATCH_WORD_COUNTS_SQL = f"""
@@ -271,10 +267,10 @@ select batch_start, word, count(*)::bigint as occurrences, any_value(n.lines) as
 from w join n using (batch_start) group by batch_start, word"""
 
 
-def stream_text_lengths(spark: SparkSession, folder: str) -> DataFrame:
+def stream_text_lengths(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Per micro-batch, SQL on a view of the batch: each line and its length,
-    appended as one headed CSV file per non-empty batch."""
-    base = run_folder(spark, "stream_text_lengths")
+    appended as one headed CSV file per 10 s batch of arrivals."""
+    base = job_folder or run_folder(spark, "stream_text_lengths")
     view = f"feed_batch_{uuid.uuid4().hex[:12]}"
 
     def lengths(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -282,9 +278,9 @@ def stream_text_lengths(spark: SparkSession, folder: str) -> DataFrame:
         return batch.sparkSession.sql(
             f"SELECT window(arrived_at, '10 seconds').start AS batch_start, line AS tweet_text, "
             f"length(line) AS text_length FROM {view}"
-        )
+        ).withColumn("batch_key", F.unix_seconds("batch_start"))
 
-    writer = io.BatchFolderWriter(f"{base}/out", fmt="csv", files=1, transform=lengths)
+    writer = io.BatchFolderWriter(f"{base}/out", fmt="csv", transform=lengths, partition_by=["batch_key"])
     io.run_available(io.start(feed_stream(spark, folder), f"{base}/checkpoint", sink=writer))
     schema = "batch_start timestamp, tweet_text string, text_length int"
     return read_csv_folder(spark, f"{base}/out", schema).select("batch_start", "tweet_text", "text_length")
@@ -295,6 +291,27 @@ select {_epoch_bucket_sql('arrived_at', 10)} as batch_start, line as tweet_text,
 from feed_lines"""
 
 
+def stream_first_n_posts(spark: SparkSession, folder: str, n: int | None = None, job_folder: str | None = None) -> DataFrame:
+    """Pass the feed's posts on; with ``n``, only the first n to arrive, and then stop."""
+    base = job_folder or run_folder(spark, "stream_first_n_posts")
+    posts = feed_stream(spark, folder).select("arrived_at", "line")
+    if n is None:
+        io.run_available(io.start(posts, f"{base}/checkpoint", path=f"{base}/out"))
+        return io.read_sink(spark, f"{base}/out", posts.schema)
+    stop, write = io.StopSignal(), io.BatchFolderWriter(f"{base}/out")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        if io.read_batches(batch.sparkSession, f"{base}/out", posts.schema).count() >= n:
+            stop.set()
+
+    stop.wait_or_finish(io.start(first_rows(posts, n), f"{base}/checkpoint", sink=sink))
+    return io.read_batches(spark, f"{base}/out", posts.schema).select("arrived_at", "line")
+
+
+STREAM_FIRST_N_POSTS_SQL = "select arrived_at, line from feed_lines"
+
+
 # --- status stream -------------------------------------------------------------------
 
 

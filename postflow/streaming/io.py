@@ -5,6 +5,9 @@ Spark's file sinks (exactly-once through their commit log) or
 ``foreachBatch`` writers that overwrite one folder per micro-batch id, so a
 replayed batch replaces its own output instead of adding a copy.
 
+``CountLog`` keeps counts per micro-batch and adds them up when read, so rows
+count however late they arrive and no state has to be held for them.
+
 ``UpsertLog`` keeps the output of an ``update``-mode aggregation: every
 micro-batch writes the rows it changed under its batch id, and the current
 result is the newest row per key. The state itself stays in the stream's
@@ -86,7 +89,8 @@ class BatchFolderWriter:
     """``foreachBatch`` sink: each micro-batch overwrites ``<path>/batch_id=<id>``.
 
     ``transform(batch_df, batch_id)`` shapes the batch (it may run SQL on a
-    view of the batch); empty results write nothing.
+    view of the batch); empty results write nothing. ``partition_by`` names
+    columns of which each combination gets one file.
     """
 
     def __init__(self, path: str, fmt: str = "parquet", files: int | None = None, transform=None, partition_by=None):
@@ -109,6 +113,8 @@ class BatchFolderWriter:
     def _write(self, out: DataFrame, batch_id: int) -> None:
         if self.files:
             out = out.repartition(self.files)
+        elif self.partition_by:
+            out = out.repartition(*self.partition_by)
         writer = out.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -119,6 +125,31 @@ class BatchFolderWriter:
             writer.format(self.fmt).save(target)
 
 
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What a ``BatchFolderWriter`` wrote as Parquet, with batch_id; empty if it wrote nothing."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
+
+
+class CountLog(BatchFolderWriter):
+    """Counts of each micro-batch, added up when read.
+
+    ``count`` turns the rows of a batch into keys and one count. A replayed
+    batch replaces its own counts.
+    """
+
+    def __init__(self, path: str, count: Callable[[DataFrame], DataFrame]):
+        super().__init__(path, "parquet", transform=lambda batch, _: count(batch))
+
+    @staticmethod
+    def total(spark: SparkSession, path: str, schema, value: str) -> DataFrame:
+        """One row per key with the sum of ``value``, in the columns of ``schema``."""
+        keys = [c for c in schema.names if c != value]
+        return read_batches(spark, path, schema).groupBy(*keys).agg(F.sum(value).alias(value)).select(*schema.names)
+
+
 class UpsertLog(BatchFolderWriter):
     """Change log of an update-mode aggregation, read back as the latest row per key."""
 
@@ -132,13 +163,7 @@ class UpsertLog(BatchFolderWriter):
         ``schema`` (the aggregation's schema) lets a log that received no
         rows read as an empty table.
         """
-        if schema is not None:
-            try:
-                log = spark.read.parquet(path)
-            except AnalysisException:
-                return spark.createDataFrame([], schema)
-        else:
-            log = spark.read.parquet(path)
+        log = spark.read.parquet(path) if schema is None else read_batches(spark, path, schema)
         values = [c for c in log.columns if c not in keys and c != "batch_id"]
         newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return newest.select(*keys, "_v.*")
