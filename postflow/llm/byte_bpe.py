@@ -82,7 +82,7 @@ def encode_documents(docs: DataFrame, ranks: str, offsets: bool = False) -> Data
     widths = np.array([len(t) for t in tokens])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = piece_ids(tokenizer, "<u4")
+        pieces = piece_ids(tokenizer, "<u4", 400_000)
         for chunk in text_chunks(batches):
             texts = text_bytes(chunk)
             ids = list(pieces.encode([PIECES.findall(t.decode()) for t in texts]))

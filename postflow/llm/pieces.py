@@ -17,34 +17,41 @@ import numpy as np
 from tokenizers import Tokenizer
 
 
+#: Bytes of pieces and ids that a worker remembers. Languages without spaces have
+#: long pieces that hardly repeat.
+MOST_BYTES = 32 << 20
+
+
 class PieceIds(dict):
-    """Piece to the bytes of its ids; remembers a bounded number of pieces."""
+    """Piece to the bytes of its ids; remembers pieces up to a number and a size."""
 
-    def __init__(self, tokenizer: str, dtype: str, limit: int = 1_200_000):
+    def __init__(self, tokenizer: str, dtype: str, limit: int):
         """tokenizer: its JSON text, as the driver read it; dtype: that of the ids."""
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
-        self.tokenizer, self.dtype, self.limit = Tokenizer.from_str(tokenizer), dtype, limit
+        self.tokenizer, self.dtype, self.limit, self.size = Tokenizer.from_str(tokenizer), dtype, limit, 0
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
     def encode(self, texts: list[list]) -> Iterable[bytes]:
         """Ids of each text, given as its pieces (str, or bytes of UTF-8)."""
-        if len(self) >= self.limit:
+        if len(self) >= self.limit or self.size >= MOST_BYTES:
             self.clear()
+            self.size = 0
         new = list(set(chain.from_iterable(texts)).difference(self))
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
             found = self.tokenizer.encode_batch_fast([p.decode() if isinstance(p, bytes) else p for p in some], add_special_tokens=False)
             ends = np.cumsum([len(e) for e in found]) * np.dtype(self.dtype).itemsize
+            self.size += sum(map(len, some)) + int(ends[-1])
             ids = np.fromiter(chain.from_iterable(e.ids for e in found), self.dtype).tobytes()
             self.update(zip(some, (ids[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
         return (b"".join(map(self.__getitem__, text)) for text in texts)
 
 
 @lru_cache(maxsize=1)
-def piece_ids(tokenizer: str, dtype: str) -> PieceIds:
+def piece_ids(tokenizer: str, dtype: str, limit: int = 1_200_000) -> PieceIds:
     """The worker's own PieceIds, which later tasks use again."""
-    return PieceIds(tokenizer, dtype)
+    return PieceIds(tokenizer, dtype, limit)
 
 
 def id_type(size: int) -> str:
