@@ -9,8 +9,9 @@ decides. Of each connected group one occurrence stays.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.common import WordHashes, fresh, mix, small_side, staged, starts_of, text_bytes, text_chunks
+from postflow.llm.common import fresh, mix, small_side, staged, starts_of, text_bytes, text_chunks
 from postflow.llm.linking import components, similar_links
 
 #: Most bits in which the SimHashes of linked lines differ.
@@ -34,23 +35,34 @@ FUZZY_WORDS = 8
 BLOCKS = [(0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10)]
 
 
-def normal_word(word: bytes) -> str:
-    """Lower case, letters and digits only."""
-    return "".join(c for c in word.decode().lower() if c.isalnum())
+#: ASCII characters other than letters, digits and white space, and the same beyond ASCII.
+_MARKS = bytes(c for c in range(128) if not chr(c).isalnum() and c not in b" \t\n\v\f\r")
+_OTHER_MARKS = re.compile(r"[^\x00-\x7f\w]+")
+#: A random value for each byte; a word's hash sums them, each times a power of an odd number.
+_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+_POWER = np.uint64(0x9E3779B97F4A7C13)
 
 
-class LineWords(WordHashes):
-    """Hash of the normalised word, odd if it is long; 0 if nothing is left of it."""
+def normal_text(text: bytes) -> bytes:
+    """Lower case; letters, digits and white space only."""
+    if not text.isascii():
+        text = _OTHER_MARKS.sub("", text.decode().lower()).encode()
+    return text.lower().translate(None, _MARKS)
 
-    def value(self, word: bytes) -> int:
-        plain = normal_word(word)
-        return (super().value(plain.encode()) | 1) - (len(plain) < LONG_WORD) or 2 if plain else 0
 
-
-@lru_cache(maxsize=1)
-def line_words() -> LineWords:
-    """The worker's own, which later tasks use again."""
-    return LineWords()
+def word_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a normal text begins, and its hash: odd if the word is long."""
+    inside = text > 32
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    begins, sizes = edges[::2], edges[1::2] - edges[::2]
+    if not len(begins):
+        return begins, np.zeros(0, np.uint64)
+    letters, starts = text[inside], starts_of(sizes)
+    powers = np.cumprod(np.full(sizes.max(), _POWER))
+    sums = np.add.reduceat(_BYTE_VALUES[letters] * powers[np.arange(len(letters)) - np.repeat(starts, sizes)], starts)
+    #: Bytes 128 to 191 continue a character.
+    long = np.add.reduceat((letters & 0xC0) != 0x80, starts, dtype=np.int64) >= LONG_WORD
+    return begins, mix(sums) & ~np.uint64(1) | long.astype(np.uint64)
 
 
 def _majorities(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -127,16 +139,25 @@ def similar_lines(one: bytes, others: list[bytes]) -> list[bool]:
     return [bool(n) and alike(o[8:].decode()) for n, o in zip(near, others, strict=True)]
 
 
-def _line_hashes(chunk: pa.RecordBatch, words: LineWords) -> tuple[list, np.ndarray, np.ndarray]:
-    """Row in the chunk, line number, text, word hashes and word counts of each
-    line that has a word."""
-    texts = [t.split(b"\n") for t in text_bytes(chunk)]
-    lines = [(row, at, line) for row, text in enumerate(texts) for at, line in enumerate(text)]
-    hashes, counts = words.arrays([line.split() for _, _, line in lines])
-    real = hashes != 0
-    counts = np.bincount(np.repeat(np.arange(len(counts)), counts)[real], minlength=len(counts))
-    kept = np.flatnonzero(counts)
-    return [lines[k] for k in kept], hashes[real], counts[kept]
+@dataclass
+class Lines:
+    """The lines with a word of some texts: their text's row, number in it, word
+    hashes and word counts."""
+
+    rows: np.ndarray
+    numbers: np.ndarray
+    hashes: np.ndarray
+    counts: np.ndarray
+
+
+def lines_of(texts: list[bytes]) -> Lines:
+    """Lines of normal texts."""
+    joined = np.frombuffer(b"\n".join(texts), np.uint8)
+    begins, hashes = word_hashes(joined)
+    line, counts = np.unique(np.searchsorted(np.flatnonzero(joined == 10), begins), return_counts=True)
+    first = starts_of(np.fromiter((t.count(b"\n") + 1 for t in texts), np.int64, len(texts)))
+    rows = np.searchsorted(first, line, side="right") - 1
+    return Lines(rows, line - first[rows], hashes, counts)
 
 
 def _keys(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -161,14 +182,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     job = "line_dedup"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = line_words()
         for chunk in text_chunks(batches):
-            lines, hashes, counts = _line_hashes(chunk, words)
-            if lines:
-                simhash, many = simhashes(hashes, counts)
-                rows = pa.array([row for row, _, _ in lines])
+            lines = lines_of([normal_text(t) for t in text_bytes(chunk)])
+            if len(lines.rows):
+                simhash, many = simhashes(lines.hashes, lines.counts)
+                rows = pa.array(lines.rows)
                 yield pa.RecordBatch.from_arrays(
-                    [chunk.column("row").take(rows), chunk.column("doc_id").take(rows), pa.array([at for _, at, _ in lines], pa.int32()), pa.array(_keys(hashes, counts)),
+                    [chunk.column("row").take(rows), chunk.column("doc_id").take(rows), pa.array(lines.numbers.astype(np.int32)), pa.array(_keys(lines.hashes, lines.counts)),
                      pa.array(simhash.astype(np.int64), mask=many < FUZZY_WORDS)],
                     names=["row", "doc_id", "line", "key", "simhash"],
                 )
@@ -186,13 +206,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     def payloads(ids: DataFrame) -> DataFrame:
         def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words = line_words()
             for chunk in text_chunks(batches):
-                found, hashes, counts = _line_hashes(chunk, words)
-                if found:
-                    heads, _ = simhashes(hashes, counts)
-                    text = [" ".join(filter(None, map(normal_word, line.split()))).encode() for _, _, line in found]
-                    yield pa.RecordBatch.from_arrays([pa.array(_keys(hashes, counts)), pa.array([h.tobytes() + t for h, t in zip(heads, text, strict=True)], pa.binary())], names=["id", "payload"])
+                texts = [normal_text(t) for t in text_bytes(chunk)]
+                lines = lines_of(texts)
+                if len(lines.rows):
+                    heads, _ = simhashes(lines.hashes, lines.counts)
+                    words = [words for t in texts for line in t.split(b"\n") if (words := line.split())]
+                    payload = pa.array([h.tobytes() + b" ".join(w) for h, w in zip(heads, words, strict=True)], pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(_keys(lines.hashes, lines.counts)), payload], names=["id", "payload"])
 
         #: Only documents that hold a line's first occurrence are read again.
         wanted = unique.join(ids, F.col("key") == F.col("id"), "left_semi").select(F.col("first.row").alias("row")).distinct()
