@@ -16,15 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
-
 # Fields are read as text: a number keeps its exact digits and an object its
 # JSON text, which lets the checks below tell objects from other values.
-STATUS_SCHEMA = (
-    "created_at string, id string, text string, truncated string, "
-    "extended_tweet struct<full_text string>, lang string, user string, "
-    f"{CORRUPT} string"
-)
+STATUS_SCHEMA = "created_at string, id string, text string, truncated string, extended_tweet string, lang string, user string"
 USER_SCHEMA = "id string, id_str string, screen_name string"
 
 # 'Mon Feb 02 10:00:00 +0000 2026' without its weekday, which Spark's
@@ -35,9 +29,23 @@ _INTEGER = r"^-?[0-9]+$"
 
 
 def parse_status(payload: Column | str) -> Column:
-    """Parse the payload into a struct of text fields plus the corrupt marker."""
+    """Parse the payload into a struct of text fields; null unless it is one JSON object.
+
+    The parser stops at the end of the first value, so the payload is read as
+    the only element of an array: text after the object then fails to parse.
+    """
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(p, STATUS_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    records = F.from_json(F.concat(F.lit("["), p, F.lit("]")), f"array<struct<{STATUS_SCHEMA.replace(' string', ':string')}>>")
+    only = F.transform(F.array(records), lambda r: F.when(F.size(r) == 1, F.get(r, F.lit(0))))
+    return F.when(F.ltrim(p).startswith("{"), F.get(only, F.lit(0)))
+
+
+def has_numeric_id(json: Column) -> Column:
+    """True when the object's own ``id`` is a JSON integer, not text.
+
+    Only objects that hold a text ``id`` at some depth are parsed again.
+    """
+    return ~F.coalesce(json.rlike(r'"id"\s*:\s*"'), F.lit(False)) | F.from_json(json, "id bigint")["id"].isNotNull()
 
 
 def parse_user(user_json: Column) -> Column:
@@ -60,14 +68,14 @@ def parse_reason(payload: Column, status: Column) -> Column:
     """Why a record is not a post, or null for a post."""
     return (
         F.when(payload.isNull(), F.lit("null"))
-        .when(status.isNull() | status[CORRUPT].isNotNull(), F.lit("unparsable"))
-        .when(post_id(status).isNull() | ~is_user_object(status), F.lit("not_a_post"))
+        .when(status.isNull(), F.lit("unparsable"))
+        .when(post_id(status).isNull() | ~is_user_object(status) | ~has_numeric_id(payload), F.lit("not_a_post"))
     )
 
 
 def post_text(status: Column) -> Column:
     """The full text when the post carries one, else the short text."""
-    return F.coalesce(status["extended_tweet"]["full_text"], status["text"])
+    return F.coalesce(F.from_json(status["extended_tweet"], "full_text string")["full_text"], status["text"])
 
 
 def created_at(status: Column) -> Column:

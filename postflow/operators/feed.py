@@ -95,6 +95,13 @@ def first_n(lines: DataFrame, n: int = 100, ts: str = "arrived_at") -> DataFrame
     return lines.orderBy(F.col(ts).asc()).limit(n)
 
 
+def approx_top_words(words: DataFrame, k: int, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent words with estimates, from mergeable sketches of
+    at most ``tracked`` words each. More tracked words make smaller errors."""
+    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).toDF("word", "estimate")
+
+
 def word_counts_per_batch(lines: DataFrame, text: str = "line", ts: str = "arrived_at", size: str = "10 seconds") -> DataFrame:
     """Per arrival batch: occurrences of each word and the batch's line count.
 

@@ -17,11 +17,6 @@ from postflow.functions import status as S
 from postflow.functions.text import clean_whitespace, unicode_word_tokens
 from postflow.operators.common import compute_once
 
-# Largest keyword list matched as an in-expression literal. The per-row set
-# intersection builds a hash set of the list for every row, so its cost
-# grows with the list; beyond this size the match runs as a join.
-LITERAL_KEYWORDS = 1_000
-
 
 def parse_records(events: DataFrame, payload: str = "payload") -> DataFrame:
     """Adds the parsed record ``_status``, the parsed ``_user`` and ``reason``
@@ -94,8 +89,7 @@ def posts_per_user(post_rows: DataFrame) -> DataFrame:
     partial aggregation collapses each partition to one row per author before
     the shuffle, so a hot author costs no more than any other.
     """
-    # A numeric id: digits in the parsed value and no quotes in the raw object.
-    numeric = F.col("user_id").rlike(r"^-?[0-9]+$") & F.col("_user_json").rlike(r'"id":-?[0-9]')
+    numeric = F.col("user_id").rlike(r"^-?[0-9]+$") & S.has_numeric_id(F.col("_user_json"))
     with_user = post_rows.where(numeric)
     per_post = with_user.groupBy("user_id", "id").agg(
         F.min("created_at").alias("first_created_at"), F.max("created_at").alias("last_created_at")
@@ -132,38 +126,20 @@ def active_keywords(tracked: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def keyword_list(tracked: DataFrame, limit: int | None = None) -> list[str] | None:
-    """The keywords as a Python list, or None when there are more than ``limit``
-    (default ``LITERAL_KEYWORDS``)."""
-    limit = LITERAL_KEYWORDS if limit is None else limit
-    rows = active_keywords(tracked).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(r["keyword"] for r in rows)
+def keyword_array(tracked: DataFrame) -> F.Column:
+    """The active keywords as a literal array. People keep the list by hand, so
+    it doesn't grow with the posts."""
+    words = sorted(r["keyword"] for r in active_keywords(tracked).collect())
+    return F.array(*[F.lit(w) for w in words]).cast("array<string>")
 
 
-def match_keywords(df: DataFrame, text: str, tracked: DataFrame, literal_limit: int | None = None) -> DataFrame:
+def match_keywords(df: DataFrame, text: str, tracked: DataFrame) -> DataFrame:
     """Rows whose text holds an active keyword as a whole word, with ``matched``.
 
     ``matched`` lists the distinct matched keywords in ascending order.
-    Keyword lists of up to ``literal_limit`` entries are inlined as a literal
-    array (a set intersection per row, no shuffle); larger lists are matched
-    by joining each row's distinct tokens with the keywords and regrouping
-    the (rare) matches by row.
     """
-    words = keyword_list(tracked, literal_limit)
-    if words is not None:
-        kw = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-        matched = F.array_sort(F.array_intersect(unicode_word_tokens(F.col(text)), kw))
-        return df.withColumn("matched", matched).where(F.size("matched") > 0)
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    hits = (
-        keyed.select("_row", F.explode(F.array_distinct(unicode_word_tokens(F.col(text)))).alias("keyword"))
-        .join(active_keywords(tracked), "keyword")
-        .groupBy("_row")
-        .agg(F.array_sort(F.collect_list("keyword")).alias("matched"))
-    )
-    return keyed.join(hits, "_row").drop("_row")
+    matched = F.array_sort(F.array_intersect(unicode_word_tokens(F.col(text)), keyword_array(tracked)))
+    return df.withColumn("matched", matched).where(F.size("matched") > 0)
 
 
 def earliest_clean_copy(post_rows: DataFrame, tracked: DataFrame, langs: Sequence[str] = ("en",)) -> DataFrame:
@@ -175,31 +151,9 @@ def earliest_clean_copy(post_rows: DataFrame, tracked: DataFrame, langs: Sequenc
     Copies that fail carry just their time and flag, so the shuffle (or the
     stream's state) holds full texts only for posts that are sent on.
     """
-    keywords = keyword_list(tracked)
     text = F.col("post_text")
-    base = text.isNotNull() & F.coalesce(F.col("lang").isin(*langs), F.lit(False))
-    if keywords is not None:
-        kw = F.array(*[F.lit(w) for w in keywords]) if keywords else F.array().cast("array<string>")
-        passes = base & (F.size(F.array_intersect(unicode_word_tokens(text), kw)) > 0)
-        flagged = compute_once(post_rows, "_passes", F.coalesce(passes, F.lit(False)))
-    else:
-        if post_rows.isStreaming:
-            raise ValueError(
-                f"a stream can match at most {LITERAL_KEYWORDS} tracked keywords; "
-                "run the collector in batch for larger keyword lists"
-            )
-        # Large keyword lists: match each row's distinct tokens with a join.
-        keyed = post_rows.withColumn("_row", F.monotonically_increasing_id())
-        hits = (
-            keyed.select("_row", F.explode(F.array_distinct(unicode_word_tokens(text))).alias("keyword"))
-            .join(active_keywords(tracked), "keyword")
-            .select("_row")
-            .distinct()
-            .withColumn("_hit", F.lit(True))
-        )
-        flagged = keyed.join(hits, "_row", "left").withColumn(
-            "_passes", F.coalesce(base & F.coalesce(F.col("_hit"), F.lit(False)), F.lit(False))
-        ).drop("_row", "_hit")
+    passes = text.isNotNull() & F.col("lang").isin(*langs) & (F.size(F.array_intersect(unicode_word_tokens(text), keyword_array(tracked))) > 0)
+    flagged = compute_once(post_rows, "_passes", F.coalesce(passes, F.lit(False)))
     copy = F.struct(
         F.col("received_at").alias("received_at"),
         F.col("_passes").alias("passes"),

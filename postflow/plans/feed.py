@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from postflow.functions import text as T
 from postflow.operators import feed as feed_ops
-from postflow.operators.heavy_hitters import top_frequent
 from postflow.sources import tables
 
 # Space-separated words with Unicode default lower-casing (DuckDB lowers
@@ -48,12 +47,9 @@ from ({WORD_COUNT_SQL}) qualify rank <= 20"""
 def approx_top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The most frequent words with count estimates within 0.001 x total words.
 
-    Words are split in the JVM; each task summarises them in at most 1,999
-    Misra-Gries counters, so an estimate undercounts by at most W / 2000 and
-    the shuffle carries at most 1,999 rows per task.
+    Each task sends one sketch of bounded size, not its distinct words.
     """
-    words = feed_ops.words(_feed(spark, folder))
-    return top_frequent(words, "word", k).select("word", "estimate")
+    return feed_ops.approx_top_words(feed_ops.words(_feed(spark, folder)), k)
 
 
 def approx_distinct_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,9 +92,9 @@ def test_keyword_match_paths_agree(spark):
     lines = spark.createDataFrame(
         [("#Movie! tonight",), ("moviegoer",), ("Trailer and movie movie",), ("film",), ("",)], "line string"
     )
-    literal = sorted((r.line, r.matched) for r in S.match_keywords(lines, "line", tracked).collect())
-    joined = sorted((r.line, r.matched) for r in S.match_keywords(lines, "line", tracked, literal_limit=0).collect())
-    assert literal == joined == [("#Movie! tonight", ["movie"]), ("Trailer and movie movie", ["movie", "trailer"])]
+    many = tracked.unionByName(spark.range(1001).selectExpr("concat('other', id) as term", "true as active"), allowMissingColumns=True)
+    few, more = (sorted((r.line, r.matched) for r in S.match_keywords(lines, "line", t).collect()) for t in (tracked, many))
+    assert few == more == [("#Movie! tonight", ["movie"]), ("Trailer and movie movie", ["movie", "trailer"])]
 
 
 def test_collect_clean_posts_takes_earliest_copy(spark, events):
@@ -113,13 +113,32 @@ def test_collector_decides_on_the_earliest_copy(spark):
     rows = [(21, T0, first), (21, T0 + dt.timedelta(seconds=5), later), (22, T0, later.replace("21", "22"))]
     events = spark.createDataFrame(rows, "status_id long, received_at timestamp, payload string")
     tracked = spark.createDataFrame([("movie", True)], "term string, active boolean")
-    for limit in (1000, 0):
-        S.LITERAL_KEYWORDS, saved = limit, S.LITERAL_KEYWORDS
-        try:
-            out = S.collect_clean_posts(S.posts(events), tracked).collect()
-        finally:
-            S.LITERAL_KEYWORDS = saved
-        assert [r.status_id for r in out] == [22]
+    out = S.collect_clean_posts(S.posts(events), tracked).collect()
+    assert [r.status_id for r in out] == [22]
+
+
+def test_records_are_judged_by_json_type(spark):
+    # Made-up records, each a valid post but for one part.
+    post = '{"id":2,"text":"short","extended_tweet":"","user":{"id":8}}'
+    cases = [
+        (post, None),
+        (post.replace('"id":2', '"id":"2"'), "not_a_post"),
+        (post.replace('{"id":8}', '{"id":"8","place":{"id":9}}'), None),
+        (post.replace('{"id":8}', '"8"'), "not_a_post"),
+        (f"[{post}]", "unparsable"),
+        (f"{post} and more", "unparsable"),
+        (f"{post},{post}", "unparsable"),
+        (post[:-1], "unparsable"),
+        ("", "unparsable"),
+        ("{}", "not_a_post"),
+        (None, "null"),
+    ]
+    events = spark.createDataFrame([(k, T0, p) for k, (p, _) in enumerate(cases)], "status_id long, received_at timestamp, payload string")
+    got = {r.status_id: r.reason for r in S.parse_records(events).select("status_id", "reason").collect()}
+    assert got == {k: reason for k, (_, reason) in enumerate(cases)}
+    assert {r.post_text for r in S.posts(events).collect()} == {"short"}
+    assert [r.user_id for r in S.posts_per_user(S.posts(events)).collect()] == ["8"]
+    assert S.posts_per_user(S.posts(events)).first().posts == 1
 
 
 # Made-up texts for the test, each chosen to break a naive CSV dialect.

@@ -166,18 +166,20 @@ def test_bigrams_match_python(spark, rows):
     assert got == [[f"{a} {b}" for a, b in zip(r, r[1:])] for r in rows]
 
 
-def test_frequent_items_bound(spark):
+def test_approx_top_words_bound(spark):
     import random
 
-    from postflow.operators.heavy_hitters import frequent_items
+    from postflow.operators.feed import approx_top_words
 
     rng = random.Random(7)
     # Zipf-like made-up stream: a few heavy items and a long tail.
-    items = [f"w{int(rng.paretovariate(1.1))}" for _ in range(20000)] + [f"tail{i}" for i in range(3000)]
+    items = [f"w{int(rng.paretovariate(1.1))}" for _ in range(20000)] + [f"tail{i}" for i in range(3000)] + [""] * 2000
     df = spark.createDataFrame([(x,) for x in items], "word string").repartition(6)
-    capacity = 50
-    est = {r.word: r.estimate for r in frequent_items(df, "word", capacity).collect()}
     exact = Counter(items)
-    bound = len(items) / (capacity + 1)
-    for word, n in exact.items():
-        assert 0 <= n - est.get(word, 0) <= bound
+    estimates = {r.word: r.estimate for r in approx_top_words(df, 10, tracked=1000).collect()}
+    bound = 0.01 * len(items)
+    assert len(estimates) == 10 and "" in estimates
+    assert all(abs(n - exact[w]) <= bound for w, n in estimates.items())
+    tenth = sorted(exact.values())[-10]
+    assert all(w in estimates for w, n in exact.items() if n > tenth + 2 * bound)
+    assert approx_top_words(df.limit(0), 10).count() == 0
