@@ -1,10 +1,11 @@
 """Removing lines that repeat across the corpus, also with small changes.
 
 Lines are normalised to their words in lower case without punctuation. Equal
-lines collapse first. SimHashes of the rest that differ in at most three of 64
-bits agree in three of six blocks (the pigeonhole principle), so lines meet in
-buckets named by three blocks; the edit similarity of the normalised lines then
-decides. Of each connected group one occurrence stays.
+lines collapse first. The rest meet in buckets. A short line has one for all its
+words and one for all but each of them, so lines in which one word differs always
+meet. A longer line has several, each named by two minima over hashes of its
+adjacent word pairs, of which small changes leave most. The edit similarity of the
+normalised lines then decides. Of each connected group one occurrence stays.
 """
 
 from __future__ import annotations
@@ -12,28 +13,21 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.llm.common import fresh, mix, small_side, staged, starts_of, text_bytes, text_chunks
 from postflow.llm.linking import components, similar_links
 
-#: Most bits in which the SimHashes of linked lines differ.
-MOST_BITS = 3
 #: Least edit similarity: 1 - distance / length of the longer line.
 LEAST_SIMILARITY = 0.9
-#: SimHashes cover words of so many letters; the short ones that every text
-#: repeats would make unrelated lines alike.
-LONG_WORD = 4
-#: Lines with fewer such words link only if they are equal: one word changes too much of them.
-FUZZY_WORDS = 8
-#: First bit and width of each block.
-BLOCKS = [(0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10)]
-
+#: Lines of up to so many words are short; those of just as many have both kinds of buckets.
+SHORT = 10
+#: Buckets of a longer line, and minima that name each.
+BUCKETS, MINIMA = 8, 2
 
 #: ASCII characters other than letters, digits and white space, and the same beyond ASCII.
 _MARKS = bytes(c for c in range(128) if not chr(c).isalnum() and c not in b" \t\n\v\f\r")
@@ -41,6 +35,8 @@ _OTHER_MARKS = re.compile(r"[^\x00-\x7f\w]+")
 #: A random value for each byte; a word's hash sums them, each times a power of an odd number.
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _POWER = np.uint64(0x9E3779B97F4A7C13)
+#: One of 64 bits for each byte that begins a character; white space and bytes that continue one have none.
+_BITS = np.array([0 if c <= 32 or c & 0xC0 == 0x80 else 1 << c % 64 for c in range(256)], np.uint64)
 
 
 def normal_text(text: bytes) -> bytes:
@@ -51,7 +47,7 @@ def normal_text(text: bytes) -> bytes:
 
 
 def word_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word of a normal text begins, and its hash: odd if the word is long."""
+    """Where each word of a normal text begins, and its hash."""
     inside = text > 32
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     begins, sizes = edges[::2], edges[1::2] - edges[::2]
@@ -60,44 +56,29 @@ def word_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     letters, starts = text[inside], starts_of(sizes)
     powers = np.cumprod(np.full(sizes.max(), _POWER))
     sums = np.add.reduceat(_BYTE_VALUES[letters] * powers[np.arange(len(letters)) - np.repeat(starts, sizes)], starts)
-    #: Bytes 128 to 191 continue a character.
-    long = np.add.reduceat((letters & 0xC0) != 0x80, starts, dtype=np.int64) >= LONG_WORD
-    return begins, mix(sums) & ~np.uint64(1) | long.astype(np.uint64)
-
-
-def _majorities(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each line, the bits that more than half of its hashes have.
-
-    Each 64-bit sum holds four counters of 16 bits; longer lines add up in 64
-    columns instead.
-    """
-    starts = starts_of(counts)
-    if counts.max() < 1 << 16:
-        lanes = np.uint64(0x0001000100010001)
-        ones = np.stack([np.add.reduceat((hashes >> np.uint64(k)) & lanes, starts).view(np.uint16).reshape(-1, 4) for k in range(16)], axis=2).reshape(len(counts), 64)
-    else:
-        ones = np.stack([np.add.reduceat((hashes >> np.uint64(k)) & np.uint64(1), starts) for k in range(64)], axis=1)
-    return np.packbits(2 * ones.astype(np.int64) > counts[:, None], axis=1).view(np.uint64).ravel()
-
-
-def simhashes(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit SimHash over the long words of each line, and their number; 0 for
-    lines with too few of them."""
-    long = (hashes & np.uint64(1)).astype(bool)
-    line = np.repeat(np.arange(len(counts)), counts)
-    many = np.bincount(line[long], minlength=len(counts))
-    fuzzy = many >= FUZZY_WORDS
-    out = np.zeros(len(counts), np.uint64)
-    if fuzzy.any():
-        out[fuzzy] = _majorities(mix(hashes[long & fuzzy[line]]), many[fuzzy])
-    return out, many
-
-
-def buckets(simhash: np.ndarray) -> np.ndarray:
-    """One row of bucket names for each SimHash."""
-    part = [(simhash >> np.uint64(at)) & np.uint64((1 << n) - 1) for at, n in BLOCKS]
-    threes = combinations(range(len(BLOCKS)), len(BLOCKS) - MOST_BITS)
-    return np.stack([(part[a] | part[b] << np.uint64(11) | part[c] << np.uint64(22) | np.uint64(k) << np.uint64(33)).astype(np.int64) for k, (a, b, c) in enumerate(threes)], axis=1)
+    return begins, mix(sums)
+
+
+def buckets(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Names of the buckets of all lines, line after line, and their number for each line."""
+    line, every = np.repeat(np.arange(len(counts)), counts), np.arange(len(counts))
+    sums = np.add.reduceat(hashes, starts_of(counts)) if len(counts) else hashes
+    #: Without its only word nothing is left of a line.
+    one = ((counts > 1) & (counts <= SHORT))[line]
+    short = counts <= SHORT
+    lines, names = [line[one], every[short]], [sums[line[one]] - hashes[one], sums[short]]
+    longer = counts >= SHORT
+    if longer.any():
+        inner = np.flatnonzero((line[1:] == line[:-1]) & longer[line[1:]])
+        pairs, starts = mix(hashes[inner]) + hashes[inner + 1], starts_of(counts[longer] - 1)
+        for k in range(BUCKETS):
+            name = np.full(len(starts), k, np.uint64)
+            for m in range(MINIMA):
+                name = mix(name + np.minimum.reduceat(mix(pairs + _BYTE_VALUES[k * MINIMA + m]), starts))
+            lines.append(every[longer])
+            names.append(name)
+    of = np.concatenate(lines)
+    return np.concatenate(names)[np.argsort(of, kind="stable")], np.bincount(of, minlength=len(counts))
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -124,30 +105,50 @@ def edit_distance(a: str, b: str) -> int:
     return score
 
 
+def most_edits(size):
+    """Most edits between linked lines, of which the longer has ``size`` characters."""
+    return (1 - LEAST_SIMILARITY) * size + 1e-6
+
+
+def spectrum(line: bytes) -> bytes:
+    """How often the characters of a line fall into each of 32 classes. An edit
+    changes at most two of the counts, each by one."""
+    letters = np.frombuffer(line, np.uint8)
+    counts = np.bincount(letters[(letters & 0xC0) != 0x80] & 31, minlength=32)
+    return np.minimum(counts, 65535).astype(np.uint16).tobytes()
+
+
 def similar_lines(one: bytes, others: list[bytes]) -> list[bool]:
-    """Which lines link: SimHash (the first 8 bytes) first, then edit similarity."""
+    """Which lines link: the spectra (the first 64 bytes) sort most others out
+    before edits are counted."""
     if not others:
         return []
-    heads = np.frombuffer(b"".join(o[:8] for o in others), np.uint64)
-    near = np.bitwise_count(heads ^ np.frombuffer(one[:8], np.uint64)) <= MOST_BITS
-    line = one[8:].decode()
+    spectra = np.frombuffer(b"".join([o[:64] for o in others]), np.uint16).reshape(-1, 32).astype(np.int32)
+    apart = np.abs(spectra - np.frombuffer(one[:64], np.uint16)).sum(axis=1)
+    sizes = np.fromiter(map(len, others), np.int64, len(others))
+    near = apart <= 2 * most_edits(np.maximum(sizes, len(one)) - 64)
+    if not near.any():
+        return [False] * len(others)
+    line = one[64:].decode()
 
     def alike(other: str) -> bool:
-        most = (1 - LEAST_SIMILARITY) * max(len(line), len(other))
+        most = most_edits(max(len(line), len(other)))
         return abs(len(line) - len(other)) <= most and edit_distance(line, other) <= most
 
-    return [bool(n) and alike(o[8:].decode()) for n, o in zip(near, others, strict=True)]
+    return [bool(n) and alike(o[64:].decode()) for n, o in zip(near, others, strict=True)]
 
 
 @dataclass
 class Lines:
     """The lines with a word of some texts: their text's row, number in it, word
-    hashes and word counts."""
+    hashes and word counts, set of characters as bits, and length."""
 
     rows: np.ndarray
     numbers: np.ndarray
     hashes: np.ndarray
     counts: np.ndarray
+    letters: np.ndarray
+    sizes: np.ndarray
 
 
 def lines_of(texts: list[bytes]) -> Lines:
@@ -157,7 +158,11 @@ def lines_of(texts: list[bytes]) -> Lines:
     line, counts = np.unique(np.searchsorted(np.flatnonzero(joined == 10), begins), return_counts=True)
     first = starts_of(np.fromiter((t.count(b"\n") + 1 for t in texts), np.int64, len(texts)))
     rows = np.searchsorted(first, line, side="right") - 1
-    return Lines(rows, line - first[rows], hashes, counts)
+    if not len(line):
+        return Lines(rows, line, hashes, counts, hashes, counts)
+    bits, starts = _BITS[joined], begins[starts_of(counts)]
+    sizes = np.add.reduceat(bits != 0, starts, dtype=np.int64) + counts - 1
+    return Lines(rows, line - first[rows], hashes, counts, np.bitwise_or.reduceat(bits, starts), sizes)
 
 
 def _keys(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -185,24 +190,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         for chunk in text_chunks(batches):
             lines = lines_of([normal_text(t) for t in text_bytes(chunk)])
             if len(lines.rows):
-                simhash, many = simhashes(lines.hashes, lines.counts)
+                names, each = buckets(lines.hashes, lines.counts)
                 rows = pa.array(lines.rows)
                 yield pa.RecordBatch.from_arrays(
                     [chunk.column("row").take(rows), chunk.column("doc_id").take(rows), pa.array(lines.numbers.astype(np.int32)), pa.array(_keys(lines.hashes, lines.counts)),
-                     pa.array(simhash.astype(np.int64), mask=many < FUZZY_WORDS)],
-                    names=["row", "doc_id", "line", "key", "simhash"],
+                     pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(each))).astype(np.int32), names.astype(np.int64)), pa.array(lines.letters.astype(np.int64)), pa.array(lines.sizes)],
+                    names=["row", "doc_id", "line", "key", "buckets", "letters", "size"],
                 )
 
-    lines = staged(_with_row(docs).mapInArrow(find, "row long, doc_id long, line int, key long, simhash long"), job)
+    found = staged(_with_row(docs).mapInArrow(find, "row long, doc_id long, line int, key long, buckets array<long>, letters long, size long"), job)
+    lines = found.select("row", "doc_id", "line", "key")
     place = F.struct("doc_id", "row", "line")
-    unique = staged(lines.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.first("simhash").alias("simhash")), job)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = buckets(batch.column("simhash").to_numpy().astype(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(names.ravel()), pa.array(np.repeat(batch.column("key").to_numpy(), names.shape[1]))], names=["bucket", "id"])
-
-    members = unique.where("simhash is not null").select("key", "simhash").mapInArrow(deal, "bucket long, id long")
+    same = [F.first(c).alias(c) for c in ("buckets", "letters", "size")]
+    unique = staged(found.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last"), *same), job)
+    #: Lines too short for a single edit link only if they are equal.
+    fuzzy = unique.where(most_edits(F.col("size")) >= 1)
+    members = fuzzy.select(F.explode(F.array_distinct("buckets")).alias("bucket"), F.col("key").alias("id"))
 
     def payloads(ids: DataFrame) -> DataFrame:
         def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,9 +213,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 texts = [normal_text(t) for t in text_bytes(chunk)]
                 lines = lines_of(texts)
                 if len(lines.rows):
-                    heads, _ = simhashes(lines.hashes, lines.counts)
-                    words = [words for t in texts for line in t.split(b"\n") if (words := line.split())]
-                    payload = pa.array([h.tobytes() + b" ".join(w) for h, w in zip(heads, words, strict=True)], pa.binary())
+                    plain = [b" ".join(words) for t in texts for line in t.split(b"\n") if (words := line.split())]
+                    payload = pa.array([spectrum(line) + line for line in plain], pa.binary())
                     yield pa.RecordBatch.from_arrays([pa.array(_keys(lines.hashes, lines.counts)), payload], names=["id", "payload"])
 
         #: Only documents that hold a line's first occurrence are read again.
@@ -220,8 +222,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         texts = _with_row(docs).join(small_side(staged(wanted, job)), "row", "left_semi")
         return texts.select("text").mapInArrow(show, "id long, payload binary").join(small_side(ids), "id", "left_semi").dropDuplicates(["id"])
 
-    marks = unique.where("simhash is not null").select(F.col("key").alias("id"), F.col("simhash").alias("mark"))
-    links = similar_links(members, payloads, similar_lines, job, marks, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= MOST_BITS)
+    marks = fuzzy.select(F.col("key").alias("id"), F.struct("letters", "size").alias("mark"))
+
+    def may_link(a: Column, b: Column) -> Column:
+        most = most_edits(F.greatest(a["size"], b["size"]))
+        return (F.abs(a["size"] - b["size"]) <= most) & (F.bit_count(a["letters"].bitwiseXOR(b["letters"])) <= 2 * most)
+
+    links = similar_links(members, payloads, similar_lines, job, marks, may_link)
     groups = components(links, job)
     heads = unique.join(groups.withColumnRenamed("id", "key"), "key").select("key", "first", "group")
     heads = heads.join(heads.groupBy("group").agg(F.min("first").alias("head")), "group").select("key", "head")
