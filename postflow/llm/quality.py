@@ -1,14 +1,17 @@
 """Quality rules for documents.
 
 Counted rules reject short and repetitive texts. Another rule compares how a
-document spreads over character classes and common words with its language as a
-whole: keyboard noise, tables of symbols and texts filed under the wrong language
-lie far from it by the Jensen-Shannon distance. Short texts spread unevenly by
-chance, so they are exempt from it.
+document spreads over character classes, and its common words among themselves,
+with its language as a whole: keyboard noise, tables of symbols and texts filed
+under the wrong language lie far from it by the Jensen-Shannon distance. Texts with
+hardly any common words, though their language has many, are rejected as well.
+Short texts spread unevenly by chance, so they are exempt from these rules.
 """
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,9 @@ LEAST_WORDS, MOST_REPEATED = 50, 50
 LEAST_CHARACTERS, LEAST_COMPARED = 400, 100
 #: Most distance (0 equal, 1 nothing in common) from the language.
 MOST_CHARACTER_DISTANCE, MOST_WORD_DISTANCE = 0.3, 0.6
+#: Common words are compared if there are so many. Where the language leads one to
+#: expect as many, a text needs this share of the expected number.
+LEAST_COMMON, LEAST_COMMON_SHARE = 10, 0.1
 
 #: Character classes as regular expressions; all else is the last class.
 CLASSES = [r"[a-z]", r"\p{Lu}", r"[\p{Ll}&&[^a-z]]", r"\p{N}", r"[\x20\x09-\x0D]", r"[.,;:!?'\"()-]"]
@@ -31,6 +37,8 @@ COMMON_WORDS = [
     "el", "los", "y", "en", "las", "del", "se", "por", "con", "una", "al", "lo",
 ]
 COMMON_WORDS = list(dict.fromkeys(COMMON_WORDS))
+#: Doesn't count at either end of a common word.
+PUNCTUATION = string.punctuation + "«»„“”‘’¿¡…"
 
 
 def repeated_words(words: Column) -> Column:
@@ -64,7 +72,7 @@ def measures(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n", -1), lambda x: x.rlike(NOT_SPACE))
 
     def of(words: Column) -> Column:
-        common = F.filter(F.transform(words, F.lower), lambda w: w.isin(COMMON_WORDS))
+        common = F.filter(F.transform(words, lambda w: F.lower(F.btrim(w, F.lit(PUNCTUATION)))), lambda w: w.isin(COMMON_WORDS))
         counts = let(common, lambda c: F.concat(F.array(*[F.size(c) - F.size(F.array_remove(c, w)) for w in COMMON_WORDS]), F.array(F.size(words) - F.size(c))))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
@@ -114,8 +122,14 @@ def judge(docs: DataFrame) -> DataFrame:
     cells = lambda name, n: F.array(*[F.sum(F.get(name, F.lit(k))).cast("double") for k in range(n)])
     language = rows.where("not base_failed").groupBy("lang").agg(cells("classes", len(CLASSES) + 1).alias("all_classes"), cells("common", len(COMMON_WORDS) + 1).alias("all_common"))
     rows = rows.join(language.withColumnRenamed("lang", "language"), F.col("lang").eqNullSafe(F.col("language")), "left")
-    rows = rows.withColumn("character_distance", distance(F.col("classes"), F.col("all_classes"))).withColumn("word_distance", distance(F.col("common"), F.col("all_common")))
+    rows = rows.withColumn("character_distance", distance(F.col("classes"), F.col("all_classes")))
+    among = lambda name: F.slice(name, 1, len(COMMON_WORDS))
+    rows = rows.withColumn("word_distance", distance(among("common"), among("all_common")))
     far = (F.aggregate("classes", F.lit(0), lambda a, b: a + b) >= LEAST_CHARACTERS) & (F.col("character_distance") > MOST_CHARACTER_DISTANCE)
-    far = far | (F.col("n_words") >= LEAST_COMPARED) & (F.col("word_distance") > MOST_WORD_DISTANCE)
+    total = lambda counts: F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
+    found, expected = total(among("common")), F.col("n_words") * total(among("all_common")) / total(F.col("all_common"))
+    foreign = (found >= LEAST_COMMON) & (F.col("word_distance") > MOST_WORD_DISTANCE)
+    foreign = foreign | (expected >= LEAST_COMMON) & (found < LEAST_COMMON_SHARE * expected)
+    far = F.coalesce(far, F.lit(False)) | (F.col("n_words") >= LEAST_COMPARED) & foreign
     kept = ~F.col("base_failed") & ~F.coalesce(far, F.lit(False))
     return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "character_distance", "word_distance")
