@@ -5,7 +5,9 @@ As in block-max WAND, the largest weight a term has in any item, then in a block
 items, bounds what a passage can score, so most passages and blocks drop out
 before postings are read. Scores are relative to the item's own: 1 means that the
 passage holds all its terms. Items above the threshold are verified by the word
-sequences of their question and answer that the passage holds.
+sequences of their question and answer that the passage holds. One changed word
+breaks most sequences of a short part, so that is also looked for as a whole, with
+few words changed.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from postflow.llm.common import starts_of, text_bytes, text_chunks
 LEAST_SCORE = 0.6
 #: Least share of the question's, and of the answer's, five-word sequences.
 WORDS, LEAST_OVERLAP = 5, 0.75
+#: In parts of fewer words, one change can break more sequences than that.
+SHORT = 24
 #: An index holds at most about so many items and bytes of text; more items make more indexes.
 INDEX_ITEMS, INDEX_BYTES = 4096, 16 << 20
 BLOCK_ITEMS = 16
@@ -43,6 +47,27 @@ def sequences(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[k : k + WORDS]) for k in range(max(1, len(words) - WORDS + 1))} if words else set()
 
 
+def changed_words(part: list[str], words: list[str]) -> int:
+    """Fewest words to add, drop or replace in ``part`` so that ``words`` hold it in
+    one piece; each bit of the integers is a word of ``part`` (Myers, 1999)."""
+    where: dict[str, int] = {}
+    for k, w in enumerate(part):
+        where[w] = where.get(w, 0) | 1 << k
+    every, last = (1 << len(part)) - 1, 1 << len(part) >> 1
+    up, down, score = every, 0, len(part)
+    least = score
+    for w in words:
+        equal = where.get(w, 0)
+        vertical = equal | down
+        level = (((equal & up) + up) ^ up) | equal
+        rises, falls = down | (every & ~(level | up)), up & level
+        score += bool(rises & last) - bool(falls & last)
+        least = min(least, score)
+        rises, falls = rises << 1 & every, falls << 1 & every
+        up, down = falls | (every & ~(vertical | rises)), rises & vertical
+    return least
+
+
 def split_item(text: Column) -> tuple[Column, Column]:
     """Question and answer of an item written as one text: its last sentence is
     the answer; a single sentence is the question."""
@@ -71,7 +96,7 @@ class Index:
     """Items, and for each block the weights of its terms."""
 
     items: list[int | None]
-    parts: list[tuple[set, set]]
+    parts: list[tuple[list[str], list[str]]]
     terms: dict[str, int]
     passage: int
     most: np.ndarray
@@ -101,7 +126,7 @@ class Index:
             block_most[list(postings), b] = table.max(axis=1)
             made.append((at, table))
         passage = 2 * max((len(q) + len(a) for q, a in split), default=1)
-        return cls([r.item_id for r in rows], [(sequences(q), sequences(a)) for q, a in split], terms, passage, block_most.max(axis=1), block_most, made)
+        return cls([r.item_id for r in rows], split, terms, passage, block_most.max(axis=1), block_most, made)
 
     def search(self, terms: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """(text, first word, item, score) of every passage and item above the
@@ -144,12 +169,20 @@ class Index:
         numbers = np.fromiter((n for k in kept for _, n in k), np.int64, int(counts.sum()))
         found: dict[tuple[int, int], tuple[float, float, float]] = {}
         for text, at, item, score in self.search(numbers, counts):
-            here = sequences([_OTHER.sub("", w.decode().lower()) for w, _ in kept[text][at : at + self.passage]])
-            words = {" ".join(s) for s in here}
-            share = lambda part: sum(s in here or len(s) < WORDS and any(f" {' '.join(s)} " in f" {w} " for w in words) for s in part) / len(part) if part else 1.0
-            question, answer = map(share, self.parts[item])
-            if min(question, answer) >= LEAST_OVERLAP:
-                found[text, item] = max(found.get((text, item), (0.0, 0.0, 0.0)), (score, question, answer))
+            words = [_OTHER.sub("", w.decode().lower()) for w, _ in kept[text][at : at + self.passage]]
+            here, whole = sequences(words), f" {' '.join(words)} "
+            shares, changed = [], 0
+            for part in self.parts[item]:
+                runs = sequences(part)
+                share = sum(s in here or len(s) < WORDS and f" {' '.join(s)} " in whole for s in runs) / len(runs) if runs else 1.0
+                if share < 1:
+                    edits = changed_words(part, words) if len(part) < SHORT else 1
+                    share = max(share, 1 - edits / len(part)) if len(part) < SHORT else share
+                    changed += edits
+                shares.append(share)
+            #: A single change hides no item, even if it is the whole answer.
+            if min(shares) >= LEAST_OVERLAP or changed == 1 and sum(map(len, self.parts[item])) > WORDS:
+                found[text, item] = max(found.get((text, item), (0.0, 0.0, 0.0)), (score, *shares))
         return found
 
 
