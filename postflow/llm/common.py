@@ -127,3 +127,18 @@ def small_side(df: DataFrame) -> DataFrame:
     """Mark ``df``, a staged table of a few numbers a row, for broadcast if its
     count allows; otherwise the join shuffles both sides."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def joined_texts(chunk: pa.RecordBatch, column: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in one array, where each begins, and the end of
+    the last. A null text is empty."""
+    texts = pc.fill_null(chunk.column(column).cast(pa.large_binary()), b"")
+    _, offsets, data = texts.buffers()
+    starts = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    joined = np.frombuffer(data, np.uint8)[starts[0] : starts[-1]] if data else np.zeros(0, np.uint8)
+    return joined, starts - starts[0]
+
+
+def binary_array(data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Arrow values cut from ``data`` at ``starts``: where each begins, and the end of the last."""
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
