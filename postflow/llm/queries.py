@@ -7,11 +7,12 @@ reduces large outputs (ids, decoded texts) to digests.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm import byte_bpe, chat, contamination, line_dedup, lm_scoring, near_duplicates, quality, secret_scan, sharding, token_files
+from postflow.llm import byte_bpe, chat, contamination, fill_in_middle, line_dedup, lm_scoring, near_duplicates, packing, quality, secret_scan, sharding, token_files
 from postflow.llm.common import documents
 from postflow.runtime import table_path
 
@@ -61,11 +62,15 @@ def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
     return chat.render_conversations(spark.read.parquet(table_path(folder, "conversations")))
 
 
+def _of_kind(kind: int) -> Callable[[Column], Column]:
+    return lambda span: span["kind"] == kind
+
+
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every text, with their positions."""
     found = secret_scan.find_secrets(documents(spark, folder))
     known = F.filter("spans", lambda s: s["kind"] < len(secret_scan.FORMS))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(secret_scan.FORMS)]
+    counts = [F.size(F.filter("spans", _of_kind(k))).cast("long").alias(f"n_{name}") for k, name in enumerate(secret_scan.FORMS)]
     text = secret_scan.spans_text
     return found.select("doc_id", *counts, F.sha2(text(known).cast("binary"), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
 
@@ -84,3 +89,18 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each document reads like the ones labelled good than like all."""
     good = spark.read.parquet(table_path(folder, "labels")).where("quality = 1")
     return lm_scoring.score_documents(documents(spark, folder), good)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut the corpus into training sequences and report each piece of a document."""
+    path = packing.pack_documents(documents(spark, folder), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    rows = packing.read_sequences(spark, path)
+    whole = F.lit(0).cast("long").alias("offset")
+    return rows.select("doc_id", "start", F.col("length").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", whole)
+
+
+def gaps_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the middle of half the texts to their end, and restore them."""
+    rows = fill_in_middle.restore_texts(fill_in_middle.fill_in_middle(documents(spark, folder)))
+    digests = [F.sha2(F.col(c).cast("binary"), 256).alias(f"{c}_sha256") for c in ("output", "restored")]
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
