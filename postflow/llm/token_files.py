@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postflow.llm.common import running_starts, staged, starts_of, text_bytes, text_chunks
-from postflow.llm.pieces import id_type, piece_ids
+from postflow.llm.common import binary_array, running_starts, staged, starts_of, text_chunks
+from postflow.llm.pieces import id_type
+from postflow.llm.words import with_end, word_ids
 from postflow.runtime import run_folder
 
 #: Tokens in a block, unless one document has more.
@@ -60,22 +61,21 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int) -> str:
     """Encode every whole text of ``docs`` (doc_id, text) and write the files.
 
-    ``tokenizer`` is the path of a tokenizer file whose tokens don't cross white
-    space; ``end_id`` follows each document. A null text counts as empty. Rows
-    with a null doc_id come first; rows that share one are all written, ordered
-    by length and content. Returns the folder.
+    ``tokenizer`` is the path of a tokenizer file whose tokens end words; ``end_id``
+    follows each document. A null text counts as empty. Rows with a null doc_id come
+    first; rows that share one are all written, ordered by length and content. Returns
+    the folder.
     """
     text = Path(tokenizer).read_text(encoding="utf-8")
     size = max(Tokenizer.from_str(text).get_vocab_size(with_added_tokens=True), end_id + 1)
     kind = id_type(size)
-    end = np.array([end_id], kind).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = piece_ids(text, kind)
-        for chunk in text_chunks(batches):
-            #: The tokenizer lowers all letters; doing it first for ASCII leaves fewer pieces.
-            ids = pieces.encode([(t.lower() if t.isascii() else t).split() for t in text_bytes(chunk)])
-            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array([i + end for i in ids], pa.binary())], names=["doc_id", "ids"])
+        known = word_ids(text, kind)
+        for chunk in text_chunks(batches, 8 << 20):
+            ids, counts = with_end(*known.encode(chunk.column("text")), end_id)
+            cuts = np.concatenate(([0], np.cumsum(counts))) * ids.itemsize
+            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), binary_array(ids.view(np.uint8), cuts)], names=["doc_id", "ids"])
 
     encoded = staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary"), "token_files")
 
