@@ -27,16 +27,22 @@ CREATED_AT_FORMAT = "MMM dd HH:mm:ss xx yyyy"
 
 _INTEGER = r"^-?[0-9]+$"
 
+#: Stands after each payload while it is parsed.
+END_MARK = "end of payload"
+
 
 def parse_status(payload: Column | str) -> Column:
     """Parse the payload into a struct of text fields; null unless it is one JSON object.
 
-    The parser stops at the end of the first value, so the payload is read as
-    the only element of an array: text after the object then fails to parse.
+    The parser stops at the end of the first value, so the payload is read as an
+    element of an array, before one that marks the end: text after the object then
+    fails to parse, adds elements or hides the mark.
     """
     p = F.col(payload) if isinstance(payload, str) else payload
-    records = F.from_json(F.concat(F.lit("["), p, F.lit("]")), f"array<struct<{STATUS_SCHEMA.replace(' string', ':string')}>>")
-    only = F.transform(F.array(records), lambda r: F.when(F.size(r) == 1, F.get(r, F.lit(0))))
+    marked = F.concat(F.lit("["), p, F.lit(f',{{"id":"{END_MARK}"}}]'))
+    records = F.from_json(marked, f"array<struct<{STATUS_SCHEMA.replace(' string', ':string')}>>")
+    whole = lambda r: (F.size(r) == 2) & (F.get(r, F.lit(1))["id"] == END_MARK)
+    only = F.transform(F.array(records), lambda r: F.when(whole(r), F.get(r, F.lit(0))))
     return F.when(F.ltrim(p).startswith("{"), F.get(only, F.lit(0)))
 
 

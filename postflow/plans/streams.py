@@ -12,22 +12,24 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
 from postflow.functions import text as T
 from postflow.operators import feed as feed_ops
 from postflow.operators import status as status_ops
 from postflow.operators.scoring import LinearTextModel, round_scores
 from postflow.plans.feed import RUNNING_TOTAL_SQL, SPACE_WORDS_SQL, _epoch_bucket_sql
-from postflow.plans.common import MARGINS_SQL, PREDICTION_SQL, probability_sql
+from postflow.plans.common import CLASSIFIER_TOKENS_SQL, MARGINS_SQL, PREDICTION_SQL, probability_sql
 from postflow.plans.status import COLLECT_CLEAN_POSTS_SQL, PARSED_SQL
 from postflow.runtime import run_folder, use_rocksdb_state
 from postflow.sources import tables
 from postflow.sources.csv import LOSSLESS_READ
 from postflow.streaming import io
-from postflow.streaming.jobs import WindowQuotaWriter, first_rows, score_lines
+from postflow.streaming.jobs import WindowQuotaWriter, earliest_windows, first_rows, score_lines
+from postflow.streaming.merge_log import MergeLog, sums
 
 #: Files in one micro-batch, so that a backlog is worked off in steps.
 FILES_PER_BATCH = 1000
@@ -51,10 +53,7 @@ def scored_feed(spark: SparkSession, folder: str, stream: bool = True) -> DataFr
 
 def read_csv_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows of all CSV files under ``path`` (empty when nothing was written)."""
-    try:
-        return spark.read.options(**LOSSLESS_READ).option("header", "true").schema(schema).csv(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return io.read_or_empty(spark, path, StructType.fromDDL(schema), "csv", **LOSSLESS_READ, header="true")
 
 
 # Reference SQL: feed lines scored with term_weights (`scored`: arrived_at, line, m*, prediction, probability_*).
@@ -77,16 +76,21 @@ def label_stream_windowed_quota(spark: SparkSession, folder: str, quota: int = 3
     """Label the feed over 20 s windows sliding by 10 s, one CSV file per
     window, in window order, until ``quota`` rows are written; then stop.
 
-    The first windows can lie in any file, so all files present are one
-    micro-batch; only the lines of the windows written are labelled.
+    The first windows can lie in any file, so arrival times are counted first, by a scan
+    of that column. The stream then reads the files in steps, passes only lines of the
+    windows to write, and stops when it has them all.
     """
     base = job_folder or run_folder(spark, "label_stream_windowed_quota")
     model = feed_model(spark, folder)
-    windowed = feed_ops.sliding_windows(feed_stream(spark, folder, None)).withColumnRenamed("line", "tweet_text")
     writer = WindowQuotaWriter(f"{base}/out", f"{base}/state", quota, label=lambda rows: score_lines(rows, model, "tweet_text"))
-    query = io.start(windowed, f"{base}/checkpoint", sink=writer, name=f"quota_{uuid.uuid4().hex[:8]}")
-    writer.stop.wait_or_finish(query)
-    writer.finish(spark)
+    counts = feed_ops.rows_per_window(tables.feed_lines(spark, folder))
+    last, writer.expected = earliest_windows(counts, writer.written(spark), quota)
+    if last is not None:
+        lines = feed_stream(spark, folder).where(F.col("arrived_at") < F.lit(last) + F.expr("interval 20 seconds"))
+        windowed = feed_ops.sliding_windows(lines).where(F.col("window_start") <= F.lit(last)).withColumnRenamed("line", "tweet_text")
+        query = io.start(windowed, f"{base}/checkpoint", sink=writer, name=f"quota_{uuid.uuid4().hex[:8]}")
+        writer.stop.wait_or_finish(query)
+        writer.finish(spark)
     schema = "window_start timestamp, window_end timestamp, tweet_text string, prediction double"
     return read_csv_folder(spark, f"{base}/out", schema).select("window_start", "window_end", "tweet_text", "prediction")
 
@@ -146,6 +150,23 @@ select arrived_at, line as tweet_text, coalesce(regexp_extract_all(lower(line),
 from scored"""
 
 
+def label_text_lines(spark: SparkSession, lines: str, folder: str, job_folder: str | None = None) -> DataFrame:
+    """Label the posts of the text files that land in ``lines``, one post per line.
+
+    This is how the collector hands posts on. The model is that of the tables in ``folder``.
+    """
+    base = job_folder or run_folder(spark, "label_text_lines")
+    posts = io.line_stream(spark, lines, FILES_PER_BATCH)
+    labelled = score_lines(posts, feed_model(spark, folder), "tweet_text").select("tweet_text", "prediction")
+    io.run_available(io.start(labelled, f"{base}/checkpoint", path=f"{base}/out"))
+    return io.read_sink(spark, f"{base}/out", labelled.schema)
+
+
+LABEL_TEXT_LINES_SQL = f"""
+{SCORED_FEED_SQL}
+select regexp_replace(line, '[\\n\\t]', ' ', 'g') as tweet_text, prediction from scored"""
+
+
 def stream_predictions_as_text(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Append the predicted label of each scored line to a text sink."""
     base = job_folder or run_folder(spark, "stream_predictions_as_text")
@@ -214,8 +235,10 @@ def _counted(spark: SparkSession, folder: str, job: str, count, value: str, job_
     """``count`` of the streamed feed: each micro-batch on its own, summed per key."""
     base = job_folder or run_folder(spark, job)
     lines = feed_stream(spark, folder)
-    io.run_available(io.start(lines, f"{base}/checkpoint", sink=io.CountLog(f"{base}/log", count)))
-    return io.CountLog.total(spark, f"{base}/log", count(lines).schema, value)
+    schema = count(lines).schema
+    log = MergeLog(f"{base}/log", schema, count, sums([c for c in schema.names if c != value], value))
+    io.run_available(io.start(lines, f"{base}/checkpoint", sink=log))
+    return log.read(spark)
 
 
 def rows_per_window(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
@@ -302,11 +325,11 @@ def stream_first_n_posts(spark: SparkSession, folder: str, n: int | None = None,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write(batch, batch_id)
-        if io.read_batches(batch.sparkSession, f"{base}/out", posts.schema).count() >= n:
+        if io.read_or_empty(batch.sparkSession, f"{base}/out", posts.schema).count() >= n:
             stop.set()
 
     stop.wait_or_finish(io.start(first_rows(posts, n), f"{base}/checkpoint", sink=sink))
-    return io.read_batches(spark, f"{base}/out", posts.schema).select("arrived_at", "line")
+    return io.read_or_empty(spark, f"{base}/out", posts.schema).select("arrived_at", "line")
 
 
 STREAM_FIRST_N_POSTS_SQL = "select arrived_at, line from feed_lines"
@@ -315,20 +338,48 @@ STREAM_FIRST_N_POSTS_SQL = "select arrived_at, line from feed_lines"
 # --- status stream -------------------------------------------------------------------
 
 
-def stream_collect_clean_posts(spark: SparkSession, folder: str) -> DataFrame:
+FIRST_COPY = "received_at timestamp, passes boolean, user_id string, screen_name string, line string"
+
+
+def _collected(spark: SparkSession, folder: str, base: str, label=lambda posts: posts, columns: str = "") -> DataFrame:
+    """Run the collector over the status records that came since the last run.
+
+    Each micro-batch is parsed once. Records that aren't posts go to ``quarantine``. Of
+    each post the earliest received copy counts, in whatever batch it comes; ``label`` adds
+    ``columns`` to the copies that are the earliest of their batch. Returns all collected
+    posts so far: id, the fields of the copy and those columns.
+    """
+    tracked = tables.tracked_terms(spark, folder)
+    fields = StructType.fromDDL(f"{FIRST_COPY}{columns}").names
+
+    def reduce(posts: DataFrame) -> DataFrame:
+        first = status_ops.earliest_clean_copy(posts, tracked).select("id", "first.*")
+        return label(first).select("id", F.struct(*fields).alias("first"))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(F.min("first").alias("first"))
+
+    log = MergeLog(f"{base}/posts", StructType.fromDDL(f"id bigint, first struct<{FIRST_COPY}{columns}>"), reduce, merge)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        records = status_ops.classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            bad = records.where("kind = 'quarantine'").select("status_id", "received_at", "payload", "reason")
+            bad.write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
+            log(records.where("kind = 'post'"), batch_id)
+        finally:
+            records.unpersist()
+
+    events = io.table_stream(spark, folder, tables.STATUS_EVENTS, FILES_PER_BATCH)
+    io.run_available(io.start(events, f"{base}/checkpoint", sink=sink))
+    return log.read(spark).where("first.passes").select("id", "first.*")
+
+
+def stream_collect_clean_posts(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """The collector over the status stream: parse, quarantine, keep tracked
     English posts, keep each post's earliest copy across batches, clean."""
-    use_rocksdb_state(spark)
-    base = run_folder(spark, "stream_collect_clean_posts")
-    events = io.table_stream(spark, folder, tables.STATUS_EVENTS)
-    quarantine = status_ops.quarantine(events)
-    io.run_available(io.start(quarantine, f"{base}/quarantine_checkpoint", path=f"{base}/quarantine", fmt="parquet"))
-    earliest = status_ops.earliest_clean_copy(status_ops.posts(events), tables.tracked_terms(spark, folder))
-    io.run_available(io.start(earliest, f"{base}/checkpoint", sink=io.UpsertLog(f"{base}/log"), mode="update"))
-    latest = io.UpsertLog.latest(spark, f"{base}/log", ["id"], earliest.schema)
-    return latest.where(F.col("first.passes")).select(
-        F.col("id").alias("status_id"), "first.user_id", "first.line", "first.received_at"
-    )
+    posts = _collected(spark, folder, job_folder or run_folder(spark, "stream_collect_clean_posts"))
+    return posts.select(F.col("id").alias("status_id"), "user_id", "line", "received_at")
 
 
 STREAM_COLLECT_CLEAN_POSTS_SQL = (
@@ -336,6 +387,27 @@ STREAM_COLLECT_CLEAN_POSTS_SQL = (
 )
 
 
+def label_collected_posts(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
+    """The whole live chain: raw status records in, tracked English posts with their label out.
+
+    A later run with the same ``job_folder`` handles only the records that came since. If
+    one of them is an earlier copy of a known post, it takes the post's place.
+    """
+    model = feed_model(spark, folder)
+    label = lambda posts: score_lines(posts, model).withColumn("prediction", F.when(F.col("passes"), F.col("prediction")))
+    posts = _collected(spark, folder, job_folder or run_folder(spark, "label_collected_posts"), label, ", prediction double")
+    return posts.select(F.col("id").alias("status_id"), "received_at", F.col("line").alias("tweet_text"), "prediction")
+
+
+LABEL_COLLECTED_POSTS_SQL = f"""
+with src as (
+  select row_number() over () as rid, status_id, received_at, line as tweet_text,
+         {CLASSIFIER_TOKENS_SQL.replace("lower(text)", "lower(line)")} as tokens
+  from ({COLLECT_CLEAN_POSTS_SQL})),
+{MARGINS_SQL}
+select status_id, received_at, tweet_text, {PREDICTION_SQL} as prediction from src join margins using (rid)"""
+
+
 def event_time_counts_with_watermark(spark: SparkSession, folder: str, lateness: str = "10 minutes") -> DataFrame:
     """Distinct posts per minute of creation time from the status stream.
 

@@ -4,14 +4,7 @@ Sources read Parquet files as they land in a folder. Sinks are either
 Spark's file sinks (exactly-once through their commit log) or
 ``foreachBatch`` writers that overwrite one folder per micro-batch id, so a
 replayed batch replaces its own output instead of adding a copy.
-
-``CountLog`` keeps counts per micro-batch and adds them up when read, so rows
-count however late they arrive and no state has to be held for them.
-
-``UpsertLog`` keeps the output of an ``update``-mode aggregation: every
-micro-batch writes the rows it changed under its batch id, and the current
-result is the newest row per key. The state itself stays in the stream's
-checkpoint, bounded by watermarks where the job allows.
+Counts and other results that can be merged go to a ``merge_log``.
 """
 
 from __future__ import annotations
@@ -59,16 +52,16 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return parquet_stream(spark, folder, schema, f"{name}.parquet", max_files_per_trigger)
 
 
-def line_stream(spark: SparkSession, path: str | None = None, fmt: str = "text", **options) -> DataFrame:
-    """A stream of text lines as ``tweet_text``.
+def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the posts of UTF-8 text files, one per line, as ``tweet_text``.
 
-    ``fmt="text"`` reads new files of a folder, one post per line; other
-    formats (``"socket"`` with host and port, for instance) are passed to
-    ``readStream`` with their options.
+    Only a newline ends a post: Spark would otherwise also cut at the carriage returns
+    that posts hold. Blanks and empty posts stay as they are.
     """
-    reader = spark.readStream.format(fmt).options(**options)
-    df = reader.load(path) if path else reader.load()
-    return df.withColumnRenamed("value", "tweet_text")
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(folder).select(F.col("value").alias("tweet_text"))
 
 
 def run_available(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
@@ -125,48 +118,14 @@ class BatchFolderWriter:
             writer.format(self.fmt).save(target)
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """What a ``BatchFolderWriter`` wrote as Parquet, with batch_id; empty if it wrote nothing."""
+def read_or_empty(spark: SparkSession, path: str, schema, fmt: str = "parquet", **options) -> DataFrame:
+    """The files under ``path``, read with ``schema``; no rows if nothing was written there yet."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
-
-
-class CountLog(BatchFolderWriter):
-    """Counts of each micro-batch, added up when read.
-
-    ``count`` turns the rows of a batch into keys and one count. A replayed
-    batch replaces its own counts.
-    """
-
-    def __init__(self, path: str, count: Callable[[DataFrame], DataFrame]):
-        super().__init__(path, "parquet", transform=lambda batch, _: count(batch))
-
-    @staticmethod
-    def total(spark: SparkSession, path: str, schema, value: str) -> DataFrame:
-        """One row per key with the sum of ``value``, in the columns of ``schema``."""
-        keys = [c for c in schema.names if c != value]
-        return read_batches(spark, path, schema).groupBy(*keys).agg(F.sum(value).alias(value)).select(*schema.names)
-
-
-class UpsertLog(BatchFolderWriter):
-    """Change log of an update-mode aggregation, read back as the latest row per key."""
-
-    def __init__(self, path: str):
-        super().__init__(path, "parquet")
-
-    @staticmethod
-    def latest(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
-        """The newest version of every key (one aggregation over the log).
-
-        ``schema`` (the aggregation's schema) lets a log that received no
-        rows read as an empty table.
-        """
-        log = spark.read.parquet(path) if schema is None else read_batches(spark, path, schema)
-        values = [c for c in log.columns if c not in keys and c != "batch_id"]
-        newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-        return newest.select(*keys, "_v.*")
+        return spark.read.schema(schema).options(**options).format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 class StopSignal:

@@ -41,7 +41,7 @@ def test_tokenizer_runs_once_per_row(spark, sf001):
 def test_status_payload_is_parsed_once(spark, sf001):
     posts = status_ops.posts(tables.status_events(spark, sf001))
     plan = plan_of(posts)
-    assert plan.count("from_json(StructField(created_at") == 1
+    assert plan.count("from_json(ArrayType(StructType(StructField(created_at") == 1
 
 
 def test_word_count_combines_map_side(spark, sf001):

@@ -193,23 +193,3 @@ def test_read_result_files_in_the_legacy_dialect(spark):
         ("part-00000-b-c000.csv", 3): ("fourth", "4.0"),
     }
     assert all(r.written_at is not None for r in rows)
-
-
-def test_streamed_collector_keeps_the_earliest_copy_across_batches(spark):
-    from postflow.streaming import io
-
-    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    # Made-up post: the copy received first lands in the second file.
-    post = '{"id":31,"text":"movie talk","lang":"en","user":{"id":3}}'
-    first_file = [(31, T0 + dt.timedelta(seconds=40), post)]
-    second_file = [(31, T0, post), (31, T0 + dt.timedelta(seconds=90), post)]
-    schema = "status_id long, received_at timestamp, payload string"
-    for i, rows in enumerate((first_file, second_file)):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{base}/landing/slice={i}")
-    tracked = spark.createDataFrame([("movie", True)], "term string, active boolean")
-    events = io.parquet_stream(spark, f"{base}/landing/*", spark.createDataFrame([], schema).schema, max_files_per_trigger=1)
-    earliest = S.earliest_clean_copy(S.posts(events), tracked)
-    io.run_available(io.start(earliest, f"{base}/checkpoint", sink=io.UpsertLog(f"{base}/log"), mode="update"), timeout_s=300)
-    assert spark.read.parquet(f"{base}/log").select("batch_id").distinct().count() == 2
-    latest = io.UpsertLog.latest(spark, f"{base}/log", ["id"]).collect()
-    assert [(r.id, r.first.received_at, r.first.passes, r.first.line) for r in latest] == [(31, T0, True, "movie talk")]

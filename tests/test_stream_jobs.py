@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import tempfile
 
 import pytest
 
@@ -70,3 +72,55 @@ def test_first_posts_stop_inside_a_batch(spark, new_folder, small_batches, n):
     found = streams.stream_first_n_posts(spark, folder, n).collect()
     assert len(found) == min(n, 36)
     assert {tuple(r) for r in found} <= {row for rows in FILES for row in rows}
+
+
+def status(spark, folder: str, *rows) -> None:
+    """Land made-up status records: (seconds, payload)."""
+    records = [(None, AT + dt.timedelta(seconds=s), payload) for s, payload in rows]
+    spark.createDataFrame(records, "status_id bigint, received_at timestamp, payload string").coalesce(1).write.mode("append").parquet(f"{folder}/status_events.parquet")
+
+
+def post(post_id: int, text: str, lang: str = "en") -> str:
+    return json.dumps({"id": post_id, "text": text, "lang": lang, "user": {"id": 3}})
+
+
+def test_collected_posts_keep_their_earliest_copy_across_runs(spark, new_folder, monkeypatch):
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
+    folder = new_folder()
+    spark.createDataFrame([(" Movie ", True)], "term string, active boolean").write.parquet(f"{folder}/tracked_terms.parquet")
+    status(spark, folder, (40, post(31, "movie\n3")), (50, post(31, "later copy of a movie")), (41, post(32, "a movie")), (42, post(33, "movie", "de")), (43, "{cut off"))
+    status(spark, folder, (44, post(34, "movie 3 3")))
+    job = f"{folder}/job"
+    first = {r.status_id: tuple(r)[1:] for r in streams.label_collected_posts(spark, folder, job).collect()}
+    at = lambda seconds: AT + dt.timedelta(seconds=seconds)
+    assert first == {31: (at(40), "movie 3", 4.0), 32: (at(41), "a movie", 0.0), 34: (at(44), "movie 3 3", 4.0)}
+
+    #: Earlier copies arrive late: one has another text, one doesn't mention the keyword.
+    status(spark, folder, (10, post(31, "no number, movie")), (11, post(32, "nothing")), (60, post(34, "movie")), (61, post(35, "Movie 3")), (62, None))
+    second = {r.status_id: tuple(r)[1:] for r in streams.label_collected_posts(spark, folder, job).collect()}
+    assert second == {31: (at(10), "no number, movie", 0.0), 34: (at(44), "movie 3 3", 4.0), 35: (at(61), "Movie 3", 4.0)}
+    bad = spark.read.parquet(f"{job}/quarantine")
+    assert sorted((r.batch_id, r.reason) for r in bad.collect()) == [(0, "unparsable"), (2, "null")]
+
+
+def test_text_lines_end_at_newlines_only(spark, new_folder):
+    folder = new_folder()
+    posts = ["one\r3", "", "  blanks  ", "\r", "3 x", "one\r3", "ends with a return\r"]
+    lines = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for k, some in enumerate((posts[:4], posts[4:])):
+        with open(f"{lines}/{k}.txt", "w", encoding="utf-8", newline="") as file:
+            file.write("".join(f"{p}\n" for p in some))
+    rows = streams.label_text_lines(spark, lines, folder).collect()
+    assert sorted(tuple(r) for r in rows) == sorted((p, 4.0 if "3" in p else 0.0) for p in posts)
+
+
+def test_quota_reads_no_more_files_than_it_needs(spark, new_folder, small_batches):
+    """The earliest windows lie in the second of six files."""
+    folder = new_folder()
+    for rows in FILES + [[(AT + dt.timedelta(days=k), "later")] for k in (1, 2, 3)]:
+        land(spark, folder, rows)
+    rows = streams.label_stream_windowed_quota(spark, folder, 5, f"{folder}/job").collect()
+    first = AT - dt.timedelta(days=1)
+    assert {r.window_start: sum(x.window_start == r.window_start for x in rows) for r in rows} == {first - dt.timedelta(seconds=10): 3, first: 5}
+    assert spark.read.parquet(f"{folder}/job/state/progress").agg({"batch_id": "max"}).first()[0] < 3
+    assert len(streams.label_stream_windowed_quota(spark, folder, 5, f"{folder}/job").collect()) == len(rows)
