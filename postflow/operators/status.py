@@ -208,3 +208,15 @@ def keyword_hits(post_rows: DataFrame, tracked: DataFrame, langs: Sequence[str]
     kept = filter_language(post_rows.where(F.col("post_text").isNotNull()), langs)
     hits = match_keywords(kept, "post_text", tracked).select("id", F.explode("matched").alias("keyword"))
     return hits.distinct().groupBy("keyword").agg(F.count("*").alias("posts"))
+
+
+def keyword_sentiment(scored: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Per keyword and UTC day of creation (null if unreadable): posts that mention it, and
+    how many of them were labelled negative, neutral and positive.
+
+    ``scored`` has one row per post, with created_at, post_text and prediction.
+    """
+    hits = match_keywords(scored, "post_text", tracked).select(F.explode("matched").alias("keyword"), F.floor(F.unix_seconds("created_at") / 86_400).cast("int").alias("day"), "prediction")
+    labels = {"negative": 0.0, "neutral": 2.0, "positive": 4.0}
+    counts = hits.groupBy("keyword", "day").agg(F.count("*").alias("posts"), *[F.count_if(F.col("prediction") == v).alias(name) for name, v in labels.items()])
+    return counts.withColumn("day", F.date_from_unix_date("day"))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postflow.operators import results as result_ops
+from postflow.operators.scoring import score_posts
+from postflow.plans.common import CLASSIFIER_TOKENS_SQL, MARGINS_SQL, PREDICTION_SQL, with_classifier_tokens
 from postflow.runtime import run_folder
 from postflow.sources import tables
 
@@ -103,3 +106,36 @@ select min(written_at) over (partition by run) as run_start, batch::int as batch
        (case when batch % 2 = 0 then s else -s end)::bigint as arrivals,
        (posts - case when batch % 2 = 0 then s else -s end)::bigint as repeated
 from alt"""
+
+
+def relabel_result_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Mend the archived output, label it again, and keep each post's old label beside the new one.
+
+    Pieces that belong to no post, and posts without a valid old label, are written to
+    ``quarantine``, the others to ``labelled``.
+    """
+    base = run_folder(spark, "relabel_result_archive")
+    result_ops.mend_split_posts(_rows(spark, folder)).write.parquet(f"{base}/mended")
+    posts = spark.read.parquet(f"{base}/mended")
+    result_ops.broken_rows(posts).write.parquet(f"{base}/quarantine")
+    labelled = score_posts(with_classifier_tokens(result_ops.good_rows(posts), "tweet_text").withColumnRenamed("prediction", "old"), "tokens", tables.term_weights(spark, folder))
+    labelled = labelled.select("source_file", "line_no", "tweet_text", F.col("old").cast("double").alias("old_prediction"), "prediction")
+    labelled.write.parquet(f"{base}/labelled")
+    return spark.read.schema(labelled.schema).parquet(f"{base}/labelled")
+
+
+RELABEL_RESULT_ARCHIVE_SQL = f"""
+with ended as (
+  select *, min(case when prediction is not null then line_no end)
+              over (partition by source_file order by line_no rows between current row and unbounded following) as post_line
+  from result_rows),
+src as (
+  select row_number() over () as rid, source_file, post_line as line_no, tweet_text, old_prediction,
+         {CLASSIFIER_TOKENS_SQL.replace("lower(text)", "lower(tweet_text)")} as tokens
+  from (select source_file, post_line, string_agg(coalesce(tweet_text, ''), chr(13) order by line_no) as tweet_text,
+               max(prediction) as old_prediction
+        from ended where post_line is not null group by source_file, post_line)
+  where old_prediction in ('0.0', '2.0', '4.0')),
+{MARGINS_SQL}
+select source_file, line_no, tweet_text, old_prediction::double as old_prediction, {PREDICTION_SQL} as prediction
+from src join margins using (rid)"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.operators import status as status_ops
+from postflow.operators.scoring import score_posts
+from postflow.plans.common import CLASSIFIER_TOKENS_SQL, MARGINS_SQL, PREDICTION_SQL, with_classifier_tokens
 from postflow.runtime import run_folder
 from postflow.sources import tables
 
@@ -191,3 +193,30 @@ t as (select distinct id, unnest(list_intersect(regexp_extract_all(lower(post_te
                                                 (select list(keyword) from keywords))) as keyword
       from posts where post_text is not null and lang = 'en')
 select keyword, count(*)::bigint as posts from t group by keyword"""
+
+
+def keyword_sentiment_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """What people think of each tracked keyword: its English posts per day by label."""
+    #: Only texts that can count are shuffled.
+    copy = F.struct("received_at", "lang", "created_at", F.when(F.col("lang") == "en", F.col("post_text")).alias("post_text"))
+    posts = _posts(spark, folder).groupBy("id").agg(F.min(copy).alias("first")).select("first.*")
+    posts = with_classifier_tokens(status_ops.filter_language(posts), "post_text")
+    return status_ops.keyword_sentiment(score_posts(posts, "tokens", tables.term_weights(spark, folder)), tables.tracked_terms(spark, folder))
+
+
+KEYWORD_SENTIMENT_PER_DAY_SQL = f"""
+with {PARSED_SQL}, {KEYWORDS_SQL.strip()},
+first as (select id, min(struct_pack(received_at := received_at, lang := lang, created_at := created_at, post_text := post_text)) as f
+          from posts group by id),
+src as (select id as rid, f.created_at as created_at, f.post_text as post_text,
+               {CLASSIFIER_TOKENS_SQL.replace("lower(text)", "lower(f.post_text)")} as tokens
+        from first where f.lang = 'en'),
+{MARGINS_SQL},
+hits as (select rid, created_at, unnest(list_distinct(list_intersect(regexp_extract_all(lower(post_text), '[\\p{{L}}\\p{{Nd}}_]+'),
+                                                                     (select list(keyword) from keywords)))) as keyword
+         from src)
+select keyword, (created_at at time zone 'UTC')::date as day, count(*)::bigint as posts,
+       count(*) filter (where {PREDICTION_SQL} = 0)::bigint as negative,
+       count(*) filter (where {PREDICTION_SQL} = 2)::bigint as neutral,
+       count(*) filter (where {PREDICTION_SQL} = 4)::bigint as positive
+from hits join margins using (rid) group by 1, 2"""
