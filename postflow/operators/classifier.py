@@ -14,7 +14,10 @@ and 3 never win): the prediction is then the label itself.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.text import DOTTED_CAPITAL_I, STOP_WORDS
+from postflow.operators.vocabulary import rank_vocabulary, term_statistics, vocabulary_terms
 
 
 def _sql_string(s: str) -> str:
@@ -44,18 +48,9 @@ def stop_words_stage(inp: str = "words", out: str = "filtered", words=STOP_WORDS
     return SQLTransformer(statement=stmt)
 
 
-def classifier_pipeline(
-    vocabulary: list[str],
-    text: str = "tweet_text",
-    max_iter: int = 10,
-    reg: float = 0.3,
-    l1_ratio: float = 0.0,
-) -> Pipeline:
-    """The unfitted pipeline over a fixed vocabulary."""
-    if not vocabulary:
-        raise ValueError("the vocabulary is empty")
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="filtered", outputCol="features")
-    lr = LogisticRegression(
+def logistic_regression(max_iter: int = 10, reg: float = 0.3, l1_ratio: float = 0.0) -> LogisticRegression:
+    """The unfitted classifier over term counts."""
+    return LogisticRegression(
         featuresCol="features",
         labelCol="label",
         maxIter=max_iter,
@@ -65,12 +60,44 @@ def classifier_pipeline(
         standardization=True,
         fitIntercept=True,
     )
-    return Pipeline(stages=[tokenizer_stage(text), stop_words_stage(), vectorizer, lr])
 
 
-def fit_classifier(train: DataFrame, vocabulary: list[str], text: str = "tweet_text", **params) -> PipelineModel:
-    """Fit the pipeline on labelled rows (``label`` double, ``text``)."""
-    return classifier_pipeline(vocabulary, text, **params).fit(train)
+def fit_classifier(docs: DataFrame, vocabulary: list[str], tokens: str = "tokens", text: str = "tweet_text", **params) -> PipelineModel:
+    """Fit the classifier on labelled rows (``label`` double, ``tokens``).
+
+    The tokens are those the vocabulary was learned from, so texts are tokenized once. The
+    model itself starts from a column ``text``.
+    """
+    if not vocabulary:
+        raise ValueError("the vocabulary is empty")
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol=tokens, outputCol="features")
+    fitted = logistic_regression(**params).fit(vectorizer.transform(docs).select("label", "features"))
+    return PipelineModel([tokenizer_stage(text), stop_words_stage(), vectorizer.setInputCol("filtered"), fitted])
+
+
+def cross_validate(docs: DataFrame, penalties: Sequence[float], size: int, min_df: float, tokens: str = "tokens") -> DataFrame:
+    """Confusion counts of each penalty on each fold: reg_param, fold, label, prediction, rows.
+
+    ``docs`` has label, tokens and fold. What validates a fold was learned from the others,
+    the vocabulary included. Terms are counted once, for each fold; the counts of the other
+    folds then add up to a vocabulary.
+    """
+    stats = term_statistics(docs, tokens, by=["fold"]).checkpoint()
+    cells = []
+    for fold in sorted(r.fold for r in docs.select("fold").distinct().collect()):
+        others = stats.where(F.col("fold") != fold).groupBy("term").agg(F.sum("doc_freq").alias("doc_freq"), F.sum("term_freq").alias("term_freq"))
+        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary_terms(rank_vocabulary(others, size, min_df)), inputCol=tokens, outputCol="features")
+        rows = vectorizer.transform(docs).select("fold", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+        scored, found = rows.where(F.col("fold") == fold), []
+        for k, reg in enumerate(penalties):
+            fitted = logistic_regression(reg=reg).fit(rows.where(F.col("fold") != fold))
+            scored = fitted.setPredictionCol(f"prediction_{k}").setRawPredictionCol("").setProbabilityCol("").transform(scored)
+            found.append(F.struct(F.lit(float(reg)).alias("reg_param"), F.col(f"prediction_{k}").alias("prediction")))
+        #: A few cells for each fold.
+        counts = scored.select("fold", "label", F.inline(F.array(*found))).groupBy("reg_param", "fold", "label", "prediction").agg(F.count("*").alias("rows"))
+        cells += counts.collect()
+        rows.unpersist()
+    return docs.sparkSession.createDataFrame(cells, "reg_param double, fold int, label double, prediction double, rows bigint")
 
 
 def linear_stage(model: PipelineModel) -> LogisticRegressionModel:

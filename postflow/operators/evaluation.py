@@ -7,6 +7,8 @@ rows whatever the number of scored posts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
@@ -20,8 +22,8 @@ def confusion_counts(scored: DataFrame, label: str = "label", prediction: str =
     )
 
 
-def weighted_f1(confusion: DataFrame) -> DataFrame:
-    """One row: rows, f1 (support-weighted F1) and accuracy, from confusion counts.
+def weighted_f1(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row, or one for each value of ``by``: rows, f1 (support-weighted F1) and accuracy, from confusion counts.
 
     f1 = sum over true labels l of n_l / N * 2TP_l / (2TP_l + FP_l + FN_l),
     a zero denominator giving 0; this is MLlib's ``weightedFMeasure``.
@@ -32,24 +34,26 @@ def weighted_f1(confusion: DataFrame) -> DataFrame:
     # Each confusion cell counts toward its true label (n, tp) and its
     # predicted label (predicted); one aggregation gives all three per label.
     parts = c.select(
+        *by,
         F.explode(
             F.array(
                 F.struct(F.col("label").alias("l"), rows.alias("n"), hit.alias("tp"), F.lit(0).cast("bigint").alias("predicted")),
                 F.struct(F.col("prediction").alias("l"), F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("tp"), rows.alias("predicted")),
             )
-        ).alias("p")
-    ).select("p.*")
-    j = parts.groupBy("l").agg(F.sum("n").alias("n"), F.sum("tp").alias("tp"), F.sum("predicted").alias("predicted"))
+        ).alias("p"),
+    ).select(*by, "p.*")
+    j = parts.groupBy(*by, "l").agg(F.sum("n").alias("n"), F.sum("tp").alias("tp"), F.sum("predicted").alias("predicted"))
     fp = F.col("predicted") - F.col("tp")
     fn = F.col("n") - F.col("tp")
     denom = 2 * F.col("tp") + fp + fn
     f1_l = F.when(denom == 0, F.lit(0.0)).otherwise(2 * F.col("tp") / denom)
-    total = j.agg(
+    total = j.groupBy(*by).agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.sum(F.col("n") * f1_l).alias("weighted"),
         F.sum("tp").alias("correct"),
     )
     return total.select(
+        *by,
         "rows",
         F.when(F.col("rows") > 0, F.col("weighted") / F.col("rows")).alias("f1"),
         F.when(F.col("rows") > 0, F.col("correct") / F.col("rows")).alias("accuracy"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from postflow.functions import text as T
 from postflow.operators import corpus as corpus_ops
 from postflow.operators import vocabulary as vocab_ops
-from postflow.operators.selection import chi_square_top
+from postflow.operators.selection import chi_square_top, presence_counts
 from postflow.plans.common import (
     CLASSIFIER_TOKENS_SQL,
     SPLIT_SQL,
@@ -105,15 +105,19 @@ select label, rows, (row_number() over (order by rows desc, label::varchar) - 1)
 def chi_square_select(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
     """The k vocabulary terms whose presence depends most on the label.
 
-    Presence vectors come from a binary ``CountVectorizerModel`` over the
-    vocabulary; MLlib's ``ChiSquareTest`` builds each term's contingency table
-    from the non-zero entries only, so 40,000-wide vectors stay sparse.
+    One aggregation over the posts counts, for each term and label, its occurrences and the
+    posts that hold it; the vocabulary and the tests both come from these counts. A null
+    term in every post counts the posts of each label.
     """
-    vocab = training_vocabulary(spark, folder)
     docs = with_classifier_tokens(train_posts(spark, folder))
-    vectorizer = vocab_ops.count_vectorizer(vocab, "tokens", "features", binary=True)
-    top = chi_square_top(vectorizer.transform(docs), k, "features", "label")
-    return top.join(F.broadcast(vocab.select(F.col("term_index").alias("feature_index"), "term")), "feature_index").select(
+    marked = docs.select("label", F.concat(F.array(F.lit(None).cast("string")), "tokens").alias("tokens"))
+    stats = vocab_ops.term_statistics(marked, "tokens", by=["label"]).checkpoint()
+    labels = {r.label: r.doc_freq for r in stats.where("term is null").collect()}
+    terms = stats.where("term is not null")
+    vocab = vocab_ops.rank_vocabulary(terms.groupBy("term").agg(F.sum("doc_freq").alias("doc_freq"), F.sum("term_freq").alias("term_freq")), VOCAB_SIZE, MIN_DF)
+    named = vocab.select(F.col("term_index").alias("feature_index"), "term")
+    rows_with = terms.join(named, "term").select("feature_index", "label", F.col("doc_freq").alias("n"))
+    return chi_square_top(presence_counts(rows_with, labels), k).join(named, "feature_index").select(
         "rank",
         F.col("feature_index").alias("term_index"),
         "term",

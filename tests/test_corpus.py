@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -119,7 +120,8 @@ def test_chi_square_demo_table(spark):
         ],
         ["id", "features", "clicked"],
     )
-    top = chi_square_top(df, 2, "features", "clicked").orderBy("rank").collect()
+    values = df.select(F.posexplode(vector_to_array("features")).alias("feature_index", "value"), F.col("clicked").alias("label"))
+    top = chi_square_top(values.groupBy("feature_index", "value", "label").agg(F.count("*").alias("n")), 2).orderBy("rank").collect()
     assert [r.feature_index for r in top] == [2, 3]
     assert [r.dof for r in top] == [2, 2]
     assert top[0].statistic == pytest.approx(3.0)

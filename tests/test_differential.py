@@ -4,13 +4,18 @@ the split rule against a direct md5 computation, over the sf0.01 corpus."""
 from __future__ import annotations
 
 import hashlib
+import random
 
 import pytest
 from pyspark.ml.feature import CountVectorizer, NGram, RegexTokenizer, StopWordsRemover, Tokenizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import functions as F
 
 from postflow.functions import text as T
 from postflow.functions.split import hash_bucket
+from postflow.operators import selection
 from postflow.operators import vocabulary as V
 from postflow.sources import tables
 
@@ -60,3 +65,16 @@ def test_split_bucket_equals_md5_rule(spark):
     got = [r[0] for r in df.select(hash_bucket(F.col("post_id"))).collect()]
     want = [int(hashlib.md5(f"1234:{i}".encode()).hexdigest()[:8], 16) % 100 for i in ids]
     assert got == want
+
+
+def test_chi_square_equals_mllib(spark):
+    """Features with one to five values and labels of three kinds."""
+    rng = random.Random(3)
+    rows = [([float(rng.randrange(k) ** 2 + label * (rng.random() < 0.2)) for k in (1, 2, 3, 4, 5)], float(label)) for label in rng.choices([0, 2, 4], k=300)]
+    df = spark.createDataFrame([(Vectors.dense(f), label) for f, label in rows], ["features", "label"])
+    want = {r.featureIndex: r for r in ChiSquareTest.test(df, "features", "label", flatten=True).collect()}
+    values = df.select(F.posexplode(vector_to_array("features")).alias("feature_index", "value"), "label")
+    for r in selection.chi_square_tests(values.groupBy("feature_index", "value", "label").agg(F.count("*").alias("n"))).collect():
+        assert r.dof == want[r.feature_index].degreesOfFreedom
+        assert r.statistic == pytest.approx(want[r.feature_index].statistic)
+        assert r.p_value == pytest.approx(want[r.feature_index].pValue, abs=1e-12)
