@@ -1,11 +1,11 @@
 """Removing lines that repeat across the corpus, also with small changes.
 
-Lines are normalised to their words in lower case without punctuation. Equal
-lines collapse first. The rest meet in buckets. A short line has one for all its
-words and one for all but each of them, so lines in which one word differs always
-meet. A longer line has several, each named by two minima over hashes of its
-adjacent word pairs, of which small changes leave most. The edit similarity of the
-normalised lines then decides. Of each connected group one occurrence stays.
+Lines are normalised to their words in lower case without punctuation. Equal lines
+collapse first. The rest meet in blocks, each named by the SimHash of a part of the line's
+words: of all but one in a short line, and of those that fall into one class by their
+hashes in a longer one. A changed word touches few parts, so by the pigeonhole principle
+others still agree. The edit similarity of the normalised lines then decides. Of each
+connected group one occurrence stays.
 """
 
 from __future__ import annotations
@@ -19,15 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.common import fresh, mix, small_side, staged, starts_of, text_bytes, text_chunks
+from postflow.llm.common import fresh, mix, staged, starts_of, text_bytes, text_chunks
 from postflow.llm.linking import components, similar_links
 
 #: Least edit similarity: 1 - distance / length of the longer line.
 LEAST_SIMILARITY = 0.9
-#: Lines of up to so many words are short; those of just as many have both kinds of buckets.
-SHORT = 10
-#: Buckets of a longer line, and minima that name each.
-BUCKETS, MINIMA = 8, 2
+#: Lines of up to so many words are short; those of just as many have both kinds of blocks.
+SHORT = 16
+#: Blocks of a longer line, and the distinct words that name one at least. Longer lines
+#: have more classes, of about twice as many words, but no more blocks.
+BLOCKS, LEAST_WORDS = 8, 4
 
 #: ASCII characters other than letters, digits and white space, and the same beyond ASCII.
 _MARKS = bytes(c for c in range(128) if not chr(c).isalnum() and c not in b" \t\n\v\f\r")
@@ -59,26 +60,74 @@ def word_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begins, mix(sums)
 
 
+def simhashes(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each run of hashes the 64 bits that most of them have."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
+    half = sizes[:, None] // 2
+    if sizes.max() < 256:
+        #: Eight counts of a byte each are added at once.
+        most = np.add.reduceat(bits.view(np.uint64), starts, axis=0).view(np.uint8) > half.astype(np.uint8)
+    else:
+        most = np.add.reduceat(bits, starts, axis=0, dtype=np.int64) > half
+    return np.packbits(most, axis=1).view(np.uint64).ravel()
+
+
+def _without_one(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line and name of the blocks of short lines: each word is left out once, and none."""
+    line, each = np.repeat(np.arange(len(counts)), counts), np.repeat(counts, counts)
+    size = int(each.sum())
+    if not size:
+        return line, hashes
+    #: Each line's words, once for each of them, with that one in last place.
+    first = np.repeat(np.repeat(starts_of(counts), counts), each)
+    left = np.repeat(np.arange(len(hashes)), each)
+    inner = first + np.arange(size) - np.repeat(starts_of(each), each)
+    kept = inner != left
+    sizes = each - 1
+    some = sizes > 1
+    names = simhashes(hashes[inner[kept & np.repeat(some, each)]], starts_of(sizes[some]), sizes[some])
+    whole = simhashes(hashes, starts_of(counts), counts)
+    return np.concatenate((line[some], np.arange(len(counts)))), np.concatenate((names, whole))
+
+
+def _by_class(hashes: np.ndarray, counts: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Line and name of the blocks of longer lines, whose words fall into ``classes``, a power of two."""
+    of = hashes & np.uint64(classes - 1)
+    inside = np.flatnonzero(of < BLOCKS)
+    block = np.repeat(np.arange(len(counts)) * BLOCKS, counts)[inside] + of[inside].astype(np.int64)
+    #: The block and 36 bits of the word, so that equal words of a block come together.
+    words = np.sort((block << 36) + (hashes[inside] >> np.uint64(28)).astype(np.int64))
+    words = words[np.diff(words, prepend=-1) != 0]
+    block, hashes = words >> 36, mix(words.astype(np.uint64) & np.uint64((1 << 36) - 1))
+    starts = np.flatnonzero(np.diff(block, prepend=-1))
+    met, sizes = block[starts], np.diff(starts, append=len(block))
+    some = sizes >= LEAST_WORDS
+    names = simhashes(hashes[np.repeat(some, sizes)], starts_of(sizes[some]), sizes[some])
+    return met[some] // BLOCKS, mix(names + mix((met[some] % BLOCKS + BLOCKS * classes).astype(np.uint64)))
+
+
+def _ranges(longest: int) -> Iterator[tuple[int, int, int]]:
+    """Number of classes for lines of so many words at least and at most. Ranges overlap,
+    so that lines of nearly equal length share one."""
+    yield 4, SHORT, 40
+    classes = BLOCKS
+    while (least := 4 * classes - classes // 4) <= longest:
+        yield classes, least, 8 * classes + classes // 4
+        classes *= 2
+
+
 def buckets(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Names of the buckets of all lines, line after line, and their number for each line."""
-    line, every = np.repeat(np.arange(len(counts)), counts), np.arange(len(counts))
-    sums = np.add.reduceat(hashes, starts_of(counts)) if len(counts) else hashes
-    #: Without its only word nothing is left of a line.
-    one = ((counts > 1) & (counts <= SHORT))[line]
-    short = counts <= SHORT
-    lines, names = [line[one], every[short]], [sums[line[one]] - hashes[one], sums[short]]
-    longer = counts >= SHORT
-    if longer.any():
-        inner = np.flatnonzero((line[1:] == line[:-1]) & longer[line[1:]])
-        pairs, starts = mix(hashes[inner]) + hashes[inner + 1], starts_of(counts[longer] - 1)
-        for k in range(BUCKETS):
-            name = np.full(len(starts), k, np.uint64)
-            for m in range(MINIMA):
-                name = mix(name + np.minimum.reduceat(mix(pairs + _BYTE_VALUES[k * MINIMA + m]), starts))
-            lines.append(every[longer])
-            names.append(name)
-    of = np.concatenate(lines)
-    return np.concatenate(names)[np.argsort(of, kind="stable")], np.bincount(of, minlength=len(counts))
+    """Names of the blocks of all lines, line after line, and their number for each line."""
+    found = []
+    for classes, least, most in [(0, 0, SHORT), *_ranges(counts.max(initial=0))]:
+        chosen = (counts >= least) & (counts <= most)
+        part = hashes[np.repeat(chosen, counts)], counts[chosen]
+        of, names = _by_class(*part, classes) if classes else _without_one(*part)
+        found.append((np.flatnonzero(chosen)[of], names))
+    of, names = (np.concatenate(x) for x in zip(*found, strict=True))
+    return names[np.argsort(of, kind="stable")], np.bincount(of, minlength=len(counts))
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -208,19 +257,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     members = fuzzy.select(F.explode(F.array_distinct("buckets")).alias("bucket"), F.col("key").alias("id"))
 
     def payloads(ids: DataFrame) -> DataFrame:
+        """Spectrum and text of the lines ``ids``, read where each occurs first."""
+
         def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches):
-                texts = [normal_text(t) for t in text_bytes(chunk)]
-                lines = lines_of(texts)
-                if len(lines.rows):
-                    plain = [b" ".join(words) for t in texts for line in t.split(b"\n") if (words := line.split())]
-                    payload = pa.array([spectrum(line) + line for line in plain], pa.binary())
-                    yield pa.RecordBatch.from_arrays([pa.array(_keys(lines.hashes, lines.counts)), payload], names=["id", "payload"])
-
-        #: Only documents that hold a line's first occurrence are read again.
-        wanted = unique.join(ids, F.col("key") == F.col("id"), "left_semi").select(F.col("first.row").alias("row")).distinct()
-        texts = _with_row(docs).join(small_side(staged(wanted, job)), "row", "left_semi")
-        return texts.select("text").mapInArrow(show, "id long, payload binary").join(small_side(ids), "id", "left_semi").dropDuplicates(["id"])
+                found = []
+                for text, wanted in zip(text_bytes(chunk), chunk.column("wanted").to_pylist(), strict=True):
+                    lines = text.split(b"\n")
+                    found += [(w["id"], b" ".join(normal_text(lines[w["line"]]).split())) for w in wanted]
+                payload = pa.array([spectrum(line) + line for _, line in found], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int64()), payload], names=["id", "payload"])
+
+        places = unique.join(ids, F.col("key") == F.col("id"), "left_semi").select("first.*", F.col("key").alias("id"))
+        places = staged(places.groupBy("row").agg(F.collect_list(F.struct("line", "id")).alias("wanted")), job)
+        return _with_row(docs).join(places, "row").select("text", "wanted").mapInArrow(show, "id long, payload binary").dropDuplicates(["id"])
 
     marks = fuzzy.select(F.col("key").alias("id"), F.struct("letters", "size").alias("mark"))
 

@@ -21,6 +21,9 @@ from postflow.llm.common import small_side, staged
 #: Members and payload bytes of one block in the comparison of large buckets.
 BLOCK_ROWS, BLOCK_BYTES = 1024, 8 << 20
 
+#: Members of a block that are compared before groups are looked at again; then twice as many.
+FIRST_LOOK = 8
+
 LINKS = "a long, b long"
 
 #: one(payload, payloads) -> which of ``payloads`` are similar to ``payload``.
@@ -138,11 +141,14 @@ def similar_links(
         inner = [(x, g, p) for x, g, p, r in zip(*cells, strict=True) if not r]
         found = []
         for x, g, p in ((x, g, p) for x, g, p, r in zip(*cells, strict=True) if r):
-            others = [m for m in inner if of.root(m[1]) != of.root(g)]
-            for (y, h, _), alike in zip(others, compare(p, [m[2] for m in others]), strict=True):
-                if alike and of.root(h) != of.root(g):
-                    of.join(h, g)
-                    found.append((x, y))
+            others, size = inner, FIRST_LOOK
+            #: Most of a block belongs to few groups, and one link to each is enough.
+            while others := [m for m in others if of.root(m[1]) != of.root(g)]:
+                some, others, size = others[:size], others[size:], 2 * size
+                for (y, h, _), alike in zip(some, compare(p, [m[2] for m in some]), strict=True):
+                    if alike and of.root(h) != of.root(g):
+                        of.join(h, g)
+                        found.append((x, y))
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
 
     more = row.unionByName(column).groupBy("bucket", "i", "j").applyInArrow(across, LINKS)
