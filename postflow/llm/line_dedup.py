@@ -11,6 +11,7 @@ connected group one occurrence stays.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -154,6 +155,40 @@ def edit_distance(a: str, b: str) -> int:
     return score
 
 
+def _places(words: list[str]) -> dict[str, int]:
+    """The place of each word that occurs once, and -1 for the others."""
+    places: dict[str, int] = {}
+    for k, w in enumerate(words):
+        places[w] = -1 if w in places else k
+    return places
+
+
+def edits_between_words(x: list[str], here: dict[str, int], b: str, most: float) -> float:
+    """Edits that turn the words ``x`` (with their places) into the line ``b`` and keep the
+    words that each has once, as many as are in the same order.
+
+    That is hardly ever more than the edit distance, and only the text between those words
+    has to be compared. Stops beyond ``most``.
+    """
+    y = b.split(" ")
+    there = _places(y)
+    #: Longest increasing run: the last place of the best run of each length, and the run.
+    lasts: list[int] = []
+    runs: list[tuple] = []
+    for word, i in here.items():
+        if i >= 0 and (j := there.get(word, -1)) >= 0:
+            k = bisect_left(lasts, j)
+            lasts[k : k + 1] = [j]
+            runs[k : k + 1] = [(i, j, runs[k - 1] if k else None)]
+    total, run, until = 0, runs[-1] if runs else None, (len(x), len(y))
+    while total <= most and until != (-1, -1):
+        i, j, run = run or (-1, -1, None)
+        if (i + 1, j + 1) != until:
+            total += edit_distance("".join(w + " " for w in x[i + 1 : until[0]]), "".join(w + " " for w in y[j + 1 : until[1]]))
+        until = i, j
+    return total
+
+
 def most_edits(size):
     """Most edits between linked lines, of which the longer has ``size`` characters."""
     return (1 - LEAST_SIMILARITY) * size + 1e-6
@@ -179,10 +214,12 @@ def similar_lines(one: bytes, others: list[bytes]) -> list[bool]:
     if not near.any():
         return [False] * len(others)
     line = one[64:].decode()
+    words = line.split(" ")
+    places = _places(words)
 
     def alike(other: str) -> bool:
         most = most_edits(max(len(line), len(other)))
-        return abs(len(line) - len(other)) <= most and edit_distance(line, other) <= most
+        return abs(len(line) - len(other)) <= most and edits_between_words(words, places, other, most) <= most
 
     return [bool(n) and alike(o[64:].decode()) for n, o in zip(near, others, strict=True)]
 

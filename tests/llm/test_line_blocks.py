@@ -58,3 +58,16 @@ def test_groups_are_those_of_all_similar_pairs(spark, lines):
     want = {k: g for k, g in enumerate(group) if k != g}
     assert set(first) <= set(want)
     assert sum(first.get(k) == g for k, g in want.items()) >= 0.95 * len(want)
+
+
+def test_edits_between_words_are_an_alignment(lines):
+    """Never fewer than the edit distance, and for near copies the same."""
+    exact = close = 0
+    for a, b in combinations(lines[:60], 2):
+        words = a.split(" ")
+        found, least = line_dedup.edits_between_words(words, line_dedup._places(words), b, 10**6), edits(a, b)
+        assert found >= least
+        if least <= 0.1 * len(a):
+            close += 1
+            exact += found == least
+    assert close and exact >= 0.9 * close
