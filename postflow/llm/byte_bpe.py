@@ -14,6 +14,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -69,12 +70,13 @@ def character_offsets(text: bytes, lengths: np.ndarray) -> np.ndarray:
     return (np.cumsum(begins) - 1)[np.cumsum(lengths) - lengths].astype(np.int32)
 
 
-def encode_documents(docs: DataFrame, ranks: str, offsets: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: str, offsets: bool = False, digest: bool = False) -> DataFrame:
     """Encode every whole text of ``docs`` (doc_id, text).
 
     ``ranks`` is the path of the ``.tiktoken`` file. Returns one row per row:
     doc_id, n_tokens, ids (little-endian unsigned 32-bit integers) and, if
-    asked for, offsets (the character at which each token begins). A null or
+    asked for, offsets (the character at which each token begins) and text_crc32
+    (of the text's UTF-8, to compare with what the ids decode to). A null or
     empty text has no tokens; other columns are ignored.
     """
     tokens = read_ranks(ranks)
@@ -89,14 +91,16 @@ def encode_documents(docs: DataFrame, ranks: str, offsets: bool = False) -> Data
             out = {"doc_id": chunk.column("doc_id"), "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()), "ids": pa.array(ids, pa.binary())}
             if offsets:
                 out["offsets"] = pa.array([character_offsets(t, widths[np.frombuffer(i, "<u4")]) if i else [] for t, i in zip(texts, ids, strict=True)], pa.list_(pa.int32()))
+            if digest:
+                out["text_crc32"] = pa.array(map(crc32, texts), pa.int64())
             yield pa.RecordBatch.from_pydict(out)
 
-    schema = "doc_id long, n_tokens long, ids binary" + ", offsets array<int>" * offsets
+    schema = "doc_id long, n_tokens long, ids binary" + ", offsets array<int>" * offsets + ", text_crc32 long" * digest
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
-    """Add ``decoded``, the bytes of each document, to (doc_id, n_tokens, ids)."""
+    """Add ``decoded``, the bytes of each document, to rows with ids."""
     tokens = read_ranks(ranks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +108,7 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
             made = [b"".join(map(tokens.__getitem__, np.frombuffer(i, "<u4").tolist())) for i in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(made, pa.binary())], names=[*batch.schema.names, "decoded"])
 
-    return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(decode, "doc_id long, n_tokens long, ids binary, decoded binary")
+    return encoded.mapInArrow(decode, encoded.withColumn("decoded", F.lit(b"")).schema)
 
 
 def decode_parts(parts: Iterable[Iterable[int]], tokens: list[bytes]) -> Iterator[str]:

@@ -4,14 +4,14 @@ The items form a BM25 inverted index; every passage of every document queries it
 As in block-max WAND, the largest weight a term has in any item, then in a block of
 items, bounds what a passage can score, so most passages and blocks drop out
 before postings are read. Scores are relative to the item's own: 1 means that the
-passage holds all its terms. Items above the threshold are verified by the word
-sequences of their question and answer that the passage holds. One changed word
-breaks most sequences of a short part, so that is also looked for as a whole, with
-few words changed.
+passage holds all its terms. Items above the threshold are verified: the passage must
+hold both question and answer, by their word sequences or as a whole with few words
+changed.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -22,14 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.common import starts_of, text_bytes, text_chunks
+from postflow.llm.common import staged, starts_of, text_bytes, text_chunks
 
 #: Least score of a passage, relative to the item's own.
 LEAST_SCORE = 0.6
 #: Least share of the question's, and of the answer's, five-word sequences.
 WORDS, LEAST_OVERLAP = 5, 0.75
-#: In parts of fewer words, one change can break more sequences than that.
-SHORT = 24
 #: An index holds at most about so many items and bytes of text; more items make more indexes.
 INDEX_ITEMS, INDEX_BYTES = 4096, 16 << 20
 BLOCK_ITEMS = 16
@@ -106,7 +104,7 @@ class Index:
     @classmethod
     def build(cls, rows: list, documents_with: dict[str, int], items: int, mean_length: float) -> Index:
         """rows: item_id, question, answer; documents_with: items that hold each term."""
-        split = [(words_of(r.question), words_of(r.answer)) for r in rows]
+        split = [(words_of(question), words_of(answer)) for _, question, answer in rows]
         terms = {t: k for k, t in enumerate(sorted({w for q, a in split for w in q + a}))}
         blocks = -(-len(rows) // BLOCK_ITEMS)
         block_most = np.zeros((len(terms), blocks), np.float32)
@@ -126,7 +124,7 @@ class Index:
             block_most[list(postings), b] = table.max(axis=1)
             made.append((at, table))
         passage = 2 * max((len(q) + len(a) for q, a in split), default=1)
-        return cls([r.item_id for r in rows], split, terms, passage, block_most.max(axis=1), block_most, made)
+        return cls([item_id for item_id, _, _ in rows], split, terms, passage, block_most.max(axis=1), block_most, made)
 
     def search(self, terms: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """(text, first word, item, score) of every passage and item above the
@@ -171,43 +169,48 @@ class Index:
         for text, at, item, score in self.search(numbers, counts):
             words = [_OTHER.sub("", w.decode().lower()) for w, _ in kept[text][at : at + self.passage]]
             here, whole = sequences(words), f" {' '.join(words)} "
-            shares, changed = [], 0
+            shares, held = [], True
             for part in self.parts[item]:
                 runs = sequences(part)
                 share = sum(s in here or len(s) < WORDS and f" {' '.join(s)} " in whole for s in runs) / len(runs) if runs else 1.0
                 if share < 1:
-                    edits = changed_words(part, words) if len(part) < SHORT else 1
-                    share = max(share, 1 - edits / len(part)) if len(part) < SHORT else share
-                    changed += edits
+                    edits = changed_words(part, words)
+                    share = max(share, 1 - edits / len(part))
+                    #: One changed word hides no part that has others.
+                    held &= share >= LEAST_OVERLAP or edits == 1 < len(part)
                 shares.append(share)
-            #: A single change hides no item, even if it is the whole answer.
-            if min(shares) >= LEAST_OVERLAP or changed == 1 and sum(map(len, self.parts[item])) > WORDS:
+            if held:
                 found[text, item] = max(found.get((text, item), (0.0, 0.0, 0.0)), (score, *shares))
         return found
 
 
-def build_indexes(items: DataFrame) -> list[Index]:
+def build_indexes(items: DataFrame) -> Iterator[Index]:
     """Indexes over all ``items`` (item_id, question, answer), each of bounded size.
 
-    Items without words are left out. Term statistics cover all items.
+    Tasks build them and write them to the shared folder, from which they are read one at a
+    time. Items without words are left out. Term statistics cover all items.
     """
     items = items.select(F.col("item_id").cast("long"), F.coalesce("question", F.lit("")).alias("question"), F.coalesce("answer", F.lit("")).alias("answer"))
     items = items.where(F.concat("question", "answer").rlike(r"[\p{L}\p{N}]")).distinct()
     size = items.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.length("question") + F.length("answer")), F.lit(0)).alias("bytes")).first()
     if not size.n:
-        return []
+        return
+    parts = -(-max(size.n * INDEX_BYTES, size.bytes * INDEX_ITEMS) // (INDEX_ITEMS * INDEX_BYTES))
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)))
     count = F.udf(lambda q, a: words_of(q) + words_of(a), "array<string>")
-    words = items.select(count("question", "answer").alias("words"))
+    words = staged(items.select("part", count("question", "answer").alias("words")), "contamination")
     mean_length = words.agg(F.avg(F.size("words"))).first()[0]
     frequency = words.select(F.explode(F.array_distinct("words")).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    parts = -(-max(size.n * INDEX_BYTES, size.bytes * INDEX_ITEMS) // (INDEX_ITEMS * INDEX_BYTES))
-    part = F.pmod(F.xxhash64("item_id", "question"), F.lit(parts))
-    made = []
-    for k in range(parts):
-        some = items.where(part == k)
-        own = some.select(F.explode(count("question", "answer")).alias("term")).distinct()
-        made.append(Index.build(some.orderBy("item_id", "question").collect(), {r.term: r.n for r in frequency.join(own, "term").collect()}, size.n, mean_length))
-    return [index for index in made if index.items]
+    terms = words.select("part", F.explode("words").alias("term")).distinct().join(frequency, "term")
+
+    def build(rows: pa.Table, terms: pa.Table) -> pa.Table:
+        found = sorted(zip(*(rows.column(c).to_pylist() for c in ("item_id", "question", "answer")), strict=True), key=lambda r: (r[0] is not None, r))
+        index = Index.build(found, dict(zip(*(terms.column(c).to_pylist() for c in ("term", "n")), strict=True)), size.n, mean_length)
+        return pa.table({"index": pa.array([pickle.dumps(index)], pa.binary())})
+
+    built = staged(items.groupBy("part").cogroup(terms.groupBy("part")).applyInArrow(build, "index binary"), "contamination")
+    for row in built.toLocalIterator():
+        yield pickle.loads(row["index"])
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
