@@ -77,20 +77,16 @@ def simhashes(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
 
 def _without_one(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Line and name of the blocks of short lines: each word is left out once, and none."""
-    line, each = np.repeat(np.arange(len(counts)), counts), np.repeat(counts, counts)
-    size = int(each.sum())
-    if not size:
-        return line, hashes
-    #: Each line's words, once for each of them, with that one in last place.
-    first = np.repeat(np.repeat(starts_of(counts), counts), each)
-    left = np.repeat(np.arange(len(hashes)), each)
-    inner = first + np.arange(size) - np.repeat(starts_of(each), each)
-    kept = inner != left
-    sizes = each - 1
-    some = sizes > 1
-    names = simhashes(hashes[inner[kept & np.repeat(some, each)]], starts_of(sizes[some]), sizes[some])
-    whole = simhashes(hashes, starts_of(counts), counts)
-    return np.concatenate((line[some], np.arange(len(counts)))), np.concatenate((names, whole))
+    every = np.arange(len(counts))
+    if not len(counts):
+        return every, hashes
+    line, left = np.repeat(every, counts), np.repeat(counts, counts) - 1
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
+    ones = np.add.reduceat(bits.view(np.uint64), starts_of(counts), axis=0).view(np.uint8)
+    names = np.packbits(ones[line] - bits > (left // 2).astype(np.uint8)[:, None], axis=1).view(np.uint64).ravel()
+    #: A single word says too little about a line.
+    some = left > 1
+    return np.concatenate((line[some], every)), np.concatenate((names[some], simhashes(hashes, starts_of(counts), counts)))
 
 
 def _by_class(hashes: np.ndarray, counts: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
