@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.common import text_bytes, text_chunks
+from postflow.llm.common import binary_array, text_bytes, text_chunks
 from postflow.llm.pieces import piece_ids
 
 #: Splits a text before any merging.
@@ -87,10 +87,11 @@ def encode_documents(docs: DataFrame, ranks: str, offsets: bool = False, digest:
         pieces = piece_ids(tokenizer, "<u4", 400_000)
         for chunk in text_chunks(batches):
             texts = text_bytes(chunk)
-            ids = list(pieces.encode([PIECES.findall(t.decode()) for t in texts]))
-            out = {"doc_id": chunk.column("doc_id"), "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()), "ids": pa.array(ids, pa.binary())}
+            ids, counts = pieces.encode([PIECES.findall(t.decode()) for t in texts])
+            ends = np.cumsum(counts)
+            out = {"doc_id": chunk.column("doc_id"), "n_tokens": pa.array(counts), "ids": binary_array(ids.view(np.uint8), 4 * np.concatenate(([0], ends)))}
             if offsets:
-                out["offsets"] = pa.array([character_offsets(t, widths[np.frombuffer(i, "<u4")]) if i else [] for t, i in zip(texts, ids, strict=True)], pa.list_(pa.int32()))
+                out["offsets"] = pa.array([character_offsets(t, widths[ids[end - n : end]]) if n else [] for t, n, end in zip(texts, counts, ends, strict=True)], pa.list_(pa.int32()))
             if digest:
                 out["text_crc32"] = pa.array(map(crc32, texts), pa.int64())
             yield pa.RecordBatch.from_pydict(out)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postflow.llm.common import binary_array, running_starts, staged, starts_of, text_chunks
+from postflow.llm.common import binary_array, joined_texts, running_starts, staged, starts_of, text_chunks
 from postflow.llm.pieces import id_type
 from postflow.llm.words import with_end, word_ids
 from postflow.runtime import run_folder
@@ -82,8 +82,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int) -> str:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=size)
+            total += np.bincount(joined_texts(batch, "ids")[0].view(kind), minlength=size)
         met = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(met.astype(np.int32)), pa.array(total[met])], names=["id", "n"])
 

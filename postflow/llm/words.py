@@ -18,8 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from postflow.llm.common import starts_of
-from postflow.llm.pieces import MOST_BYTES
+from postflow.llm.pieces import KnownIds, runs, sums
 
 #: Characters that mean the same with or without their neighbours: ASCII, and the letters of Latin-1.
 _OTHER = re.compile(r"[^ -~À-ÖØ-öø-ÿ]")
@@ -27,14 +26,13 @@ _OTHER = re.compile(r"[^ -~À-ÖØ-öø-ÿ]")
 _PIECES = re.compile(r"[a-zà-öø-ÿß]+|[0-9]|[^a-zà-öø-ÿß0-9]+(?:(?<=')[a-zà-öø-ÿß]+)?")
 
 
-class WordIds(dict):
-    """Piece to the bytes of its ids; remembers pieces up to a number and a size."""
+class WordIds:
+    """Ids of whole texts. Remembers words, and apart from them the pieces that words share."""
 
     def __init__(self, tokenizer: str, dtype: str, limit: int):
         """tokenizer: its JSON text, as the driver read it; dtype: that of the ids."""
-        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
-        self.tokenizer, self.dtype, self.limit, self.size = Tokenizer.from_str(tokenizer), np.dtype(dtype), limit, 0
+        self.tokenizer, self.words, self.pieces = Tokenizer.from_str(tokenizer), KnownIds(dtype, limit), KnownIds(dtype, limit)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         suffix = json.loads(tokenizer)["model"]["end_of_word_suffix"]
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(with_added_tokens=True), bool)
@@ -42,45 +40,35 @@ class WordIds(dict):
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.fromiter(chain.from_iterable(e.ids for e in found), self.dtype), [len(e) for e in found]
-
-    def _remember(self, pieces: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
-        data, cuts = ids.tobytes(), (ends * self.dtype.itemsize).tolist()
-        self.update(zip(pieces, (data[a:b] for a, b in zip([0, *cuts], cuts, strict=False)), strict=True))
-        self.size += sum(map(len, pieces)) + len(data)
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces. Those that are one word for the tokenizer go through it
-        many at a time; the ids of each end with a token that ends a word."""
-        single = [p for p in pieces if not _OTHER.search(p) and (p.isalpha() or not p[-1].isalpha())]
-        for at in range(0, len(single), 1000):
-            some = single[at : at + 1000]
-            ids, _ = self._encode([" ".join(some)])
-            self._remember(some, ids, np.flatnonzero(self.ends_word[ids]) + 1)
-        rest = list(pieces.difference(single))
-        for at in range(0, len(rest), 10_000):
-            some = rest[at : at + 10_000]
-            ids, counts = self._encode(some)
-            self._remember(some, ids, np.cumsum(counts))
+        return np.fromiter(chain.from_iterable(e.ids for e in found), self.pieces.dtype), [len(e) for e in found]
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Those that are one word for the tokenizer go through it many at a time; the
+        ids of each end with a token that ends a word."""
+        alone = np.array([not _OTHER.search(p) and (p.isalpha() or not p[-1].isalpha()) for p in pieces])
+        order = np.argsort(~alone, kind="stable")
+        sizes, found, single = np.zeros(len(pieces), np.int64), [], int(alone.sum())
+        for at in range(0, single, 1000):
+            some = order[at : min(at + 1000, single)]
+            ids, _ = self._encode([" ".join([pieces[k] for k in some])])
+            sizes[at : at + len(some)] = np.diff(np.flatnonzero(self.ends_word[ids]) + 1, prepend=0)
+            found.append(ids)
+        for at in range(single, len(pieces), 2000):
+            some = order[at : at + 2000]
+            ids, sizes[at : at + len(some)] = self._encode([pieces[k] for k in some])
+            found.append(ids)
+        return runs(np.concatenate(found), sizes, np.argsort(order))
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        cut = [[w] if _OTHER.search(w) else _PIECES.findall(w.lower()) for w in words]
+        ids, sizes = self.pieces.look_up(pa.array(chain.from_iterable(cut), pa.string()), self._encode_pieces)
+        return ids, sums(sizes, np.fromiter(map(len, cut), np.int64, len(cut)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, text after text, and how many each has. A null text has none."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        places = words.flatten().dictionary_encode()
-        cut = [[w] if _OTHER.search(w) else _PIECES.findall(w.lower()) for w in places.dictionary.to_pylist()]
-        if len(self) >= self.limit or self.size >= MOST_BYTES:
-            self.clear()
-            self.size = 0
-        self._learn(set(chain.from_iterable(cut)).difference(self))
-        known = [b"".join(map(self.__getitem__, pieces)) for pieces in cut]
-
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // self.dtype.itemsize
-        word = places.indices.to_numpy()
-        each, ids = sizes[word], np.frombuffer(b"".join(known), self.dtype)
-        ends = np.cumsum(each)
-        ids = ids[np.repeat(starts_of(sizes)[word] - ends + each, each) + np.arange(each.sum())]
-        until = np.concatenate(([0], ends))[np.cumsum(words.value_lengths().to_numpy())]
-        return ids, np.diff(until, prepend=0)
+        ids, sizes = self.words.look_up(words.flatten(), self._encode_words)
+        return ids, sums(sizes, words.value_lengths().to_numpy())
 
 
 @lru_cache(maxsize=1)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from postflow.llm import packing
-from postflow.llm.words import word_ids
+from postflow.llm.words import WordIds, word_ids
 from tests.llm.conftest import tokenizer
 
 
@@ -25,6 +25,17 @@ def test_ids_equal_those_of_whole_texts(odd_texts):
         assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == plain_ids(odd_texts)
 
 
+def test_only_new_words_are_cut_and_encoded(monkeypatch):
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        known = WordIds(file.read(), "<u2", 1000)
+    known.encode(pa.array(["one two, two"]))
+    encode, new = known._encode_words, []
+    monkeypatch.setattr(known, "_encode_words", lambda words: new.extend(words) or encode(words))
+    ids, counts = known.encode(pa.array([" two, three", None, "one "]))
+    assert new == ["", "three"]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == plain_ids(["two, three", None, "one"])
+
+
 def test_pieces_are_binary_digits():
     lengths, pieces = packing.binary_pieces(np.array([1, 8, 13, 29]), 8)
     assert lengths.tolist() == [1, 8, 8, 4, 1, 8, 8, 8, 4, 1]
