@@ -168,3 +168,14 @@ def test_first_rows_passes_exactly_n(spark, feed):
     stream = io.parquet_stream(spark, f"{base}/landing/*", feed.schema, max_files_per_trigger=1)
     io.run_available(io.start(first_rows(stream, 100), f"{base}/checkpoint", path=f"{base}/out"), timeout_s=300)
     assert io.read_sink(spark, f"{base}/out", feed.schema).count() == 100
+
+
+def test_files_of_small_windows_are_written_by_many_tasks(spark, tmp_path):
+    start = "timestamp_seconds(1700000000 + 10 * id)"
+    rows = spark.range(40).selectExpr(f"{start} as window_start", f"{start} + interval 20 seconds as window_end", f"{start} as arrived_at", "'made up' as tweet_text", "0D as prediction")
+    writer = WindowQuotaWriter(f"{tmp_path}/out", f"{tmp_path}/state", quota=None)
+    writer(rows, 0)
+    writer.finish(spark)
+    files = list((tmp_path / "out").rglob("*.csv"))
+    assert len(files) == 40
+    assert len({file.name.split("-")[1] for file in files}) > 2
