@@ -17,10 +17,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.common import fresh, mix, staged, starts_of, text_bytes, text_chunks
+from postflow.llm.common import fresh, mix, small_side, staged, starts_of, text_bytes, text_chunks
 from postflow.llm.linking import components, similar_links
 
 #: Least edit similarity: 1 - distance / length of the longer line.
@@ -37,8 +37,8 @@ _OTHER_MARKS = re.compile(r"[^\x00-\x7f\w]+")
 #: A random value for each byte; a word's hash sums them, each times a power of an odd number.
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _POWER = np.uint64(0x9E3779B97F4A7C13)
-#: One of 64 bits for each byte that begins a character; white space and bytes that continue one have none.
-_BITS = np.array([0 if c <= 32 or c & 0xC0 == 0x80 else 1 << c % 64 for c in range(256)], np.uint64)
+#: Whether a byte begins a character other than white space.
+_BEGINS = np.array([c > 32 and c & 0xC0 != 0x80 for c in range(256)])
 
 
 def normal_text(text: bytes) -> bytes:
@@ -159,12 +159,13 @@ def _places(words: list[str]) -> dict[str, int]:
     return places
 
 
-def edits_between_words(x: list[str], here: dict[str, int], b: str, most: float) -> float:
+def edits_between_words(x: list[str], here: dict[str, int], b: str, most: float, enough: float = 0) -> float:
     """Edits that turn the words ``x`` (with their places) into the line ``b`` and keep the
     words that each has once, as many as are in the same order.
 
     That is hardly ever more than the edit distance, and only the text between those words
-    has to be compared. Stops beyond ``most``.
+    has to be compared. Stops when there are surely more than ``most``, or surely no more
+    than ``enough``, and returns a bound then.
     """
     y = b.split(" ")
     there = _places(y)
@@ -173,15 +174,31 @@ def edits_between_words(x: list[str], here: dict[str, int], b: str, most: float)
     runs: list[tuple] = []
     for word, i in here.items():
         if i >= 0 and (j := there.get(word, -1)) >= 0:
-            k = bisect_left(lasts, j)
-            lasts[k : k + 1] = [j]
-            runs[k : k + 1] = [(i, j, runs[k - 1] if k else None)]
-    total, run, until = 0, runs[-1] if runs else None, (len(x), len(y))
-    while total <= most and until != (-1, -1):
+            if not lasts or j > lasts[-1]:
+                runs.append((i, j, runs[-1] if runs else None))
+                lasts.append(j)
+            else:
+                k = bisect_left(lasts, j)
+                lasts[k] = j
+                runs[k] = i, j, runs[k - 1] if k else None
+    run, i, j = runs[-1] if runs else None, len(x), len(y)
+    between, least, total = [], 0, 0
+    while (i, j) != (-1, -1):
+        until = i, j
         i, j, run = run or (-1, -1, None)
         if (i + 1, j + 1) != until:
-            total += edit_distance("".join(w + " " for w in x[i + 1 : until[0]]), "".join(w + " " for w in y[j + 1 : until[1]]))
-        until = i, j
+            one, other = " ".join([*x[i + 1 : until[0]], ""]), " ".join([*y[j + 1 : until[1]], ""])
+            low, high = sorted((len(one), len(other)))
+            between.append((high, low, one, other))
+            least, total = least + high - low, total + high
+    #: The longest texts tell most.
+    for high, low, one, other in sorted(between, reverse=True):
+        if least > most:
+            return least
+        if total <= enough:
+            break
+        edits = edit_distance(one, other)
+        least, total = least + edits - (high - low), total + edits - high
     return total
 
 
@@ -215,7 +232,7 @@ def similar_lines(one: bytes, others: list[bytes]) -> list[bool]:
 
     def alike(other: str) -> bool:
         most = most_edits(max(len(line), len(other)))
-        return abs(len(line) - len(other)) <= most and edits_between_words(words, places, other, most) <= most
+        return abs(len(line) - len(other)) <= most and edits_between_words(words, places, other, most, most) <= most
 
     return [bool(n) and alike(o[64:].decode()) for n, o in zip(near, others, strict=True)]
 
@@ -223,13 +240,12 @@ def similar_lines(one: bytes, others: list[bytes]) -> list[bool]:
 @dataclass
 class Lines:
     """The lines with a word of some texts: their text's row, number in it, word
-    hashes and word counts, set of characters as bits, and length."""
+    hashes and word counts, and length."""
 
     rows: np.ndarray
     numbers: np.ndarray
     hashes: np.ndarray
     counts: np.ndarray
-    letters: np.ndarray
     sizes: np.ndarray
 
 
@@ -241,10 +257,9 @@ def lines_of(texts: list[bytes]) -> Lines:
     first = starts_of(np.fromiter((t.count(b"\n") + 1 for t in texts), np.int64, len(texts)))
     rows = np.searchsorted(first, line, side="right") - 1
     if not len(line):
-        return Lines(rows, line, hashes, counts, hashes, counts)
-    bits, starts = _BITS[joined], begins[starts_of(counts)]
-    sizes = np.add.reduceat(bits != 0, starts, dtype=np.int64) + counts - 1
-    return Lines(rows, line - first[rows], hashes, counts, np.bitwise_or.reduceat(bits, starts), sizes)
+        return Lines(rows, line, hashes, counts, counts)
+    sizes = np.add.reduceat(_BEGINS[joined], begins[starts_of(counts)], dtype=np.int64) + counts - 1
+    return Lines(rows, line - first[rows], hashes, counts, sizes)
 
 
 def _keys(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -276,18 +291,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 rows = pa.array(lines.rows)
                 yield pa.RecordBatch.from_arrays(
                     [chunk.column("row").take(rows), chunk.column("doc_id").take(rows), pa.array(lines.numbers.astype(np.int32)), pa.array(_keys(lines.hashes, lines.counts)),
-                     pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(each))).astype(np.int32), names.astype(np.int64)), pa.array(lines.letters.astype(np.int64)), pa.array(lines.sizes)],
-                    names=["row", "doc_id", "line", "key", "buckets", "letters", "size"],
+                     pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(each))).astype(np.int32), names.astype(np.int64)), pa.array(lines.sizes)],
+                    names=["row", "doc_id", "line", "key", "buckets", "size"],
                 )
 
-    found = staged(_with_row(docs).mapInArrow(find, "row long, doc_id long, line int, key long, buckets array<long>, letters long, size long"), job)
+    found = staged(_with_row(docs).mapInArrow(find, "row long, doc_id long, line int, key long, buckets array<long>, size long"), job)
     lines = found.select("row", "doc_id", "line", "key")
     place = F.struct("doc_id", "row", "line")
-    same = [F.first(c).alias(c) for c in ("buckets", "letters", "size")]
-    unique = staged(found.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last"), *same), job)
+    unique = staged(lines.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")), job)
     #: Lines too short for a single edit link only if they are equal.
-    fuzzy = unique.where(most_edits(F.col("size")) >= 1)
-    members = fuzzy.select(F.explode(F.array_distinct("buckets")).alias("bucket"), F.col("key").alias("id"))
+    members = found.where(most_edits(F.col("size")) >= 1).select(F.explode("buckets").alias("bucket"), F.col("key").alias("id"))
 
     def payloads(ids: DataFrame) -> DataFrame:
         """Spectrum and text of the lines ``ids``, read where each occurs first."""
@@ -303,15 +316,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
         places = unique.join(ids, F.col("key") == F.col("id"), "left_semi").select("first.*", F.col("key").alias("id"))
         places = staged(places.groupBy("row").agg(F.collect_list(F.struct("line", "id")).alias("wanted")), job)
-        return _with_row(docs).join(places, "row").select("text", "wanted").mapInArrow(show, "id long, payload binary").dropDuplicates(["id"])
-
-    marks = fuzzy.select(F.col("key").alias("id"), F.struct("letters", "size").alias("mark"))
-
-    def may_link(a: Column, b: Column) -> Column:
-        most = most_edits(F.greatest(a["size"], b["size"]))
-        return (F.abs(a["size"] - b["size"]) <= most) & (F.bit_count(a["letters"].bitwiseXOR(b["letters"])) <= 2 * most)
+        return _with_row(docs).join(small_side(places), "row").select("text", "wanted").mapInArrow(show, "id long, payload binary").dropDuplicates(["id"])
 
-    links = similar_links(members, payloads, similar_lines, job, marks, may_link)
+    links = similar_links(members, payloads, similar_lines, job)
     groups = components(links, job)
     heads = unique.join(groups.withColumnRenamed("id", "key"), "key").select("key", "first", "group")
     heads = heads.join(heads.groupBy("group").agg(F.min("first").alias("head")), "group").select("key", "head")

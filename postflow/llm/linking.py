@@ -1,22 +1,24 @@
 """From shared buckets to groups of similar items, without all pairs of a bucket.
 
-Items that share a bucket are candidates. Each bucket first compares its members
-with one hub, its smallest id; that settles small buckets and joins most members
-of large ones. Only members that stay outside the hub's group are then compared
-with the whole bucket, in blocks of bounded size, so a bucket of any size is
-spread over many tasks and no pair is left out. Tasks return only links that
-join two groups, never all pairs.
+Items that share a bucket are candidates. The smallest id of a bucket is its hub, and
+all items that meet a hub are compared together: with the hub first, and only those
+unlike it with others of their buckets. Where a hub meets very many items, they are
+cut into blocks of bounded size; items that stay outside the hub's group are then
+compared with the whole bucket, again in blocks. So a bucket of any size is spread over
+many tasks and no pair is left out. Tasks return only links that join two groups, never
+all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.common import small_side, staged
+from postflow.llm.common import small_side, staged, text_chunks
 
 #: Members and payload bytes of one block in the comparison of large buckets.
 BLOCK_ROWS, BLOCK_BYTES = 1024, 8 << 20
@@ -68,48 +70,84 @@ def components(links: DataFrame, job: str) -> DataFrame:
     return edges.select(F.col("u").alias("id"), F.col("v").alias("group")).unionByName(roots)
 
 
-def _unlike_pairs(shared: DataFrame, marks: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
-    """Buckets of two members whose marks rule a link out."""
-    pairs = shared.groupBy("bucket").agg(F.min("id").alias("id"), F.max("id").alias("other"), F.count("*").alias("n")).where("n = 2")
-    pairs = pairs.join(marks, "id").join(marks.select(F.col("id").alias("other"), F.col("mark").alias("other_mark")), "other")
-    return pairs.where(~may_link(F.col("mark"), F.col("other_mark"))).select("bucket")
-
-
-def similar_links(
-    members: DataFrame,
-    payloads: Callable[[DataFrame], DataFrame],
-    compare: Compare,
-    job: str,
-    marks: DataFrame | None = None,
-    may_link: Callable[[Column, Column], Column] | None = None,
-) -> DataFrame:
+def _joining(x: int, group: int, payload: bytes, others: Iterable[tuple], of: Groups, compare: Compare) -> Iterator[tuple[int, int]]:
+    """Links from ``x`` to ``others`` (id, group, payload) that join two groups."""
+    size = FIRST_LOOK
+    #: Most of a block belongs to few groups, and one link to each is enough.
+    while others := [m for m in others if of.root(m[1]) != of.root(group)]:
+        some, others, size = others[:size], others[size:], 2 * size
+        for (y, h, _), alike in zip(some, compare(payload, [m[2] for m in some]), strict=True):
+            if alike and of.root(h) != of.root(group):
+                of.join(h, group)
+                yield x, y
+
+
+def links_at_hub(rows: list[tuple[int, list[int], bytes]], compare: Compare) -> list[tuple[int, int]]:
+    """Links among the items that meet a hub (id, buckets, payload), the hub first."""
+    if len(rows) < 2:
+        return []
+    (hub, _, payload), *rows = rows
+    alike = [compare(r[2], [payload])[0] for r in rows]
+    found = [(hub, x) for (x, *_), a in zip(rows, alike, strict=True) if a]
+    if len(found) == len(rows):
+        return found
+    of = Groups((x, hub) for _, x in found)
+    buckets: dict[int, dict[int, tuple]] = defaultdict(dict)
+    for _, (x, shared, payload) in sorted(zip(alike, rows, strict=True), key=lambda r: not r[0]):
+        if of.root(x) != hub:
+            near = {y: other for b in shared for y, other in buckets[b].items()}
+            found += _joining(x, x, payload, near.values(), of, compare)
+        for b in shared:
+            buckets[b][x] = x, x, payload
+    return found
+
+
+def _table(found: list[tuple[int, int]]) -> dict[str, pa.Array]:
+    return {"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())}
+
+
+def similar_links(members: DataFrame, payloads: Callable[[DataFrame], DataFrame], compare: Compare, job: str) -> DataFrame:
     """Links (a, b) whose connected components are those of all similar pairs.
 
-    ``members`` has distinct rows (bucket long, id long). ``payloads`` gets the
-    ids that share a bucket and returns (id long, payload binary) for them.
-    ``marks`` (id, mark) and ``may_link`` sort out chance pairs before their
-    payloads are fetched.
+    ``members`` has rows (bucket long, id long), which may repeat. ``payloads`` gets
+    the ids that share a bucket and returns (id long, payload binary) for them.
     """
     met = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
     met = staged(met.where("hub < last").select("bucket", "hub"), job)
-    shared = staged(members.join(small_side(met), "bucket"), job)
-    if marks is not None and may_link is not None:
-        shared = staged(shared.join(_unlike_pairs(shared, marks, may_link), "bucket", "left_anti"), job)
+    shared = members.join(small_side(met), "bucket").groupBy("hub", "id").agg(F.collect_set("bucket").alias("buckets"))
+    shared = staged(shared, job)
     data = staged(payloads(staged(shared.select("id").distinct(), job)), job)
 
-    stars = shared.where("id != hub").select("hub", "id").distinct()
-    stars = stars.join(data.select("id", F.col("payload").alias("p")), "id").join(data.select(F.col("id").alias("hub"), F.col("payload").alias("q")), "hub")
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, p, q = (batch.column(c).to_pylist() for c in ("hub", "id", "p", "q"))
-            found = [(x, y) for x, y, s, t in zip(a, b, p, q, strict=True) if compare(s, [t])[0]]
-            yield pa.RecordBatch.from_pydict({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
-
-    links = staged(stars.mapInArrow(confirm, LINKS), job)
+    blocks = lambda rows, size: F.ceil(F.greatest(rows / F.lit(BLOCK_ROWS), size / F.lit(BLOCK_BYTES))).cast("int")
+    place = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    width = F.length("payload")
+    large = shared.join(data.select("id", width.alias("width")), "id").groupBy("hub").agg(blocks(F.count("*"), F.sum("width")).alias("parts"))
+    large = staged(large.where("parts > 1"), job)
+    cut = shared.join(data, "id").join(small_side(large), "hub", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    #: A hub is compared in every block.
+    parts = F.when(F.col("id") == F.col("hub"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(place("parts")))
+    cut = cut.select("hub", F.explode(parts).alias("part"), "id", "buckets", "payload")
+
+    def at_hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, rows = None, []
+        for chunk in text_chunks(batches, column="payload"):
+            found = []
+            for hub, part, *row in zip(*(c.to_pylist() for c in chunk.columns), strict=True):
+                if block != (hub, part):
+                    found += links_at_hub(rows, compare)
+                    block, rows = (hub, part), []
+                rows.append(row)
+            yield pa.RecordBatch.from_pydict(_table(found))
+        yield pa.RecordBatch.from_pydict(_table(links_at_hub(rows, compare)))
+
+    cut = cut.repartition("hub", "part").sortWithinPartitions("hub", "part", F.col("id") != F.col("hub"))
+    links = staged(cut.mapInArrow(at_hubs, LINKS), job)
+    if large.isEmpty():
+        return links
     groups = components(links, job)
 
-    rest = shared.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    rest = shared.join(small_side(large), "hub").select(F.explode("buckets").alias("bucket"), "hub", "id")
+    rest = rest.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     hubs = rest.where("id = hub").select("bucket", F.col("group").alias("main"))
     rest = rest.join(hubs, "bucket")
     outside = F.col("group") != F.col("main")
@@ -120,14 +158,11 @@ def similar_links(
     rest = staged(rest.join(sizes.select("bucket"), "bucket").select("bucket", "id", "group", outside.alias("outside")), job)
     rest = rest.join(data, "id")
 
-    blocks = lambda rows, size: F.ceil(F.greatest(rows / F.lit(BLOCK_ROWS), size / F.lit(BLOCK_BYTES))).cast("int")
-    width = F.length("payload")
     cut = rest.groupBy("bucket").agg(
         blocks(F.count("*"), F.sum(width)).alias("columns"),
         blocks(F.count_if("outside"), F.coalesce(F.sum(F.when(F.col("outside"), width)), F.lit(0))).alias("rows"),
     )
     rest = rest.join(cut, "bucket")
-    place = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     count = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     keep = ["bucket", "id", "group", "payload"]
     row = rest.where("outside").select(*keep, F.lit(True).alias("row"), place("rows").alias("i"), count("columns").alias("j"))
@@ -139,17 +174,8 @@ def similar_links(
         of = Groups()
         cells = [table.column(c).to_pylist() for c in ("id", "group", "payload", "row")]
         inner = [(x, g, p) for x, g, p, r in zip(*cells, strict=True) if not r]
-        found = []
-        for x, g, p in ((x, g, p) for x, g, p, r in zip(*cells, strict=True) if r):
-            others, size = inner, FIRST_LOOK
-            #: Most of a block belongs to few groups, and one link to each is enough.
-            while others := [m for m in others if of.root(m[1]) != of.root(g)]:
-                some, others, size = others[:size], others[size:], 2 * size
-                for (y, h, _), alike in zip(some, compare(p, [m[2] for m in some]), strict=True):
-                    if alike and of.root(h) != of.root(g):
-                        of.join(h, g)
-                        found.append((x, y))
-        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
+        outer = [(x, g, p) for x, g, p, r in zip(*cells, strict=True) if r]
+        return pa.table(_table([link for x, g, p in outer for link in _joining(x, g, p, inner, of, compare)]))
 
     more = row.unionByName(column).groupBy("bucket", "i", "j").applyInArrow(across, LINKS)
     #: Groups found so far stand as links from each member to its group.
