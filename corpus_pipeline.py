@@ -57,7 +57,9 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     A null or empty text has no tokens. Repeated rows stay.
     """
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    return byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks, digest=True), ranks).select(
+    #: Staged, so that no task needs a Python worker for each of the two steps at once.
+    encoded = staged(byte_bpe.encode_documents(docs, ranks, digest=True), "byte_bpe")
+    return byte_bpe.decode_documents(encoded, ranks).select(
         "doc_id", "n_tokens", "ids", (F.crc32("decoded") == F.col("text_crc32")).alias("restored")
     )
 

@@ -105,7 +105,7 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     tokens = read_ranks(ranks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_chunks(batches, column="ids"):
             made = [b"".join(map(tokens.__getitem__, np.frombuffer(i, "<u4").tolist())) for i in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(made, pa.binary())], names=[*batch.schema.names, "decoded"])
 
