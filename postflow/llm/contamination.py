op1_benchmark_decontamination: look each distinct word up once

Symptom: finding benchmark items in documents took far more Python CPU than splitting texts and adding up scores needs.
Evidence: a profile showed a dict look-up for every word, cleaning of every new word by a regular expression, and a slow np.unique over passages and terms.
Fix: Arrow splits the texts and numbers their distinct words; only words with other than ASCII letters and digits between marks are cleaned in Python, and pairs of passage and term are made distinct by a plain sort.
Effect: at 0.6 GB of input CPU 331 -> 194 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2477 -> 914 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 66 -> 26 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 215 -> 150 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -13,16 +13,18 @@ from __future__ import annotations
 
 import pickle
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.common import staged, starts_of, text_bytes, text_chunks
+from postflow.llm.common import staged, starts_of, text_chunks
 
 #: Least score of a passage, relative to the item's own.
 LEAST_SCORE = 0.6
@@ -80,6 +82,7 @@ class Terms(dict):
     def __init__(self, terms: dict[str, int], limit: int = 1_000_000):
         super().__init__()
         self.terms, self.limit = terms, limit
+        self.names, self.values = pa.array(list(terms), pa.string()), np.array([*terms.values(), -1])
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.limit:
@@ -88,6 +91,14 @@ class Terms(dict):
         value = self[word] = self.terms.get(plain, -1) if plain else -2
         return value
 
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """Numbers of all ``words``. Arrow finds those of ASCII letters and digits between marks."""
+        plain = pc.ascii_trim(pc.ascii_lower(words), string.punctuation)
+        found = self.values[pc.fill_null(pc.index_in(plain, self.names), -1).to_numpy()]
+        others = pc.invert(pc.ascii_is_alnum(plain)).to_numpy(zero_copy_only=False)
+        found[others] = [self[w] for w in words.filter(pa.array(others)).cast(pa.binary()).to_pylist()]
+        return found
+
 
 @dataclass
 class Index:
@@ -138,7 +149,8 @@ class Index:
         window, place, term = window[known], place[known], terms[known]
         #: Each word lies in the passage that begins in its half, and in the one before.
         again = place >= step
-        pairs = np.unique(np.concatenate((window, window[again] - 1)) * len(self.terms) + np.concatenate((term, term[again])))
+        pairs = np.sort(np.concatenate((window, window[again] - 1)) * len(self.terms) + np.concatenate((term, term[again])))
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         window, term = np.divmod(pairs, max(len(self.terms), 1))
         possible = (np.bincount(window, weights=self.most[term]) >= LEAST_SCORE)[window] if len(window) else np.zeros(0, bool)
         window, term = window[possible], term[possible]
@@ -159,15 +171,23 @@ class Index:
                 name = np.flatnonzero(left)[w]
                 yield int(texts[name]), int((names[name] - first[texts[name]]) * step), b * BLOCK_ITEMS + int(k), float(scores[w, k])
 
-    def leaks(self, texts: list[bytes], terms: Terms) -> dict[tuple[int, int], tuple[float, float, float]]:
-        """(text, item): score, question overlap, answer overlap, of verified leaks."""
-        raw = [t.split() for t in texts]
-        kept = [[(w, n) for w in words if (n := terms[w]) != -2] for words in raw]
-        counts = np.array([len(k) for k in kept], np.int64)
-        numbers = np.fromiter((n for k in kept for _, n in k), np.int64, int(counts.sum()))
+    def leaks(self, texts: pa.Array, terms: Terms) -> dict[tuple[int, int], tuple[float, float, float]]:
+        """(text, item): score, question overlap, answer overlap, of verified leaks.
+
+        Each distinct word of the texts is looked up once. A null text has none.
+        """
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = split.flatten().dictionary_encode()
+        codes = coded.indices.to_numpy()
+        numbers = terms.numbers(coded.dictionary)[codes]
+        kept = numbers != -2
+        counts = np.bincount(np.repeat(np.arange(len(texts)), split.value_lengths().to_numpy())[kept], minlength=len(texts))
+        numbers, codes = numbers[kept], codes[kept]
+        starts = starts_of(counts)
         found: dict[tuple[int, int], tuple[float, float, float]] = {}
         for text, at, item, score in self.search(numbers, counts):
-            words = [_OTHER.sub("", w.decode().lower()) for w, _ in kept[text][at : at + self.passage]]
+            passage = codes[starts[text] :][: counts[text]][at : at + self.passage]
+            words = [_OTHER.sub("", w.lower()) for w in coded.dictionary.take(pa.array(passage)).to_pylist()]
             here, whole = sequences(words), f" {' '.join(words)} "
             shares, held = [], True
             for part in self.parts[item]:
@@ -230,7 +250,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             terms = Terms(shared.value.terms)
             for chunk in text_chunks(batches):
-                leaks = shared.value.leaks(text_bytes(chunk), terms)
+                leaks = shared.value.leaks(chunk.column("text"), terms)
                 rows = [text for text, _ in leaks]
                 cells = np.array(list(leaks.values()), np.float64).reshape(-1, 3)
                 ids = pa.array([shared.value.items[item] for _, item in leaks], pa.int64())
@@ -248,7 +268,7 @@ def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             terms = Terms(shared.value.terms)
             for chunk in text_chunks(batches):
-                leaked = {text for text, _ in shared.value.leaks(text_bytes(chunk), terms)}
+                leaked = {text for text, _ in shared.value.leaks(chunk.column("text"), terms)}
                 yield chunk.filter(pa.array([k not in leaked for k in range(len(chunk))], pa.bool_()))
 
         docs = docs.mapInArrow(clean, docs.schema)
